@@ -65,5 +65,13 @@ def collect_structs(df: DataFrame, key: str, fields: Sequence[str], name: str) -
     return df.groupBy(key).agg(F.sort_array(F.collect_set(item)).alias(name))
 
 
-def first_non_null(*cols: Column) -> Column:
-    return F.coalesce(*cols)
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per non-NULL ``key``: the least row when a key repeats.
+
+    A deterministic choice, so reruns agree even when a snapshot delivers a
+    key twice.
+    """
+    others = [c for c in df.columns if c != key]
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.min(F.struct(*[F.col(c) for c in others])).alias("_row"))
+            .select(key, *[F.col("_row")[c].alias(c) for c in others]))

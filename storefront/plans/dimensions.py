@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storefront.functions.text import ACTIVITY_RULE_TEMPLATES, COUPON_RULE_TEMPLATES, benefit_rule, mask
 from storefront.functions.time import OPEN_END, date_of
 from storefront.operators.cdc import latest_per_key, type_rank
-from storefront.operators.enrich import collect_structs, decode, lookup
+from storefront.operators.enrich import collect_structs, decode, lookup, one_per_key
 from storefront.operators.history import versions_from_changes
 
 # Dictionary groups (parent codes) that decode each kind of code.
@@ -31,7 +31,7 @@ def sku_full(sku: DataFrame, spu: DataFrame, category3: DataFrame, category2: Da
     A missing parent gives NULLs from there up, never drops the SKU; a SKU
     without attributes gets NULL rather than an empty array.
     """
-    base = sku.select(
+    base = one_per_key(sku, "id").select(
         "id", "price", "sku_name", "sku_desc", "weight",
         F.when(F.col("is_sale") == "1", F.lit(True)).when(F.col("is_sale") == "0", F.lit(False))
         .alias("is_sale"),
@@ -62,7 +62,7 @@ def sku_full(sku: DataFrame, spu: DataFrame, category3: DataFrame, category2: Da
 
 def coupon_full(coupon: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per coupon with decoded type and scope and its benefit text."""
-    df = decode(coupon, dictionary, "coupon_type", COUPON_TYPE, "coupon_type_name")
+    df = decode(one_per_key(coupon, "id"), dictionary, "coupon_type", COUPON_TYPE, "coupon_type_name")
     df = decode(df, dictionary, "range_type", COUPON_SCOPE, "range_type_name")
     rule = benefit_rule(F.col("coupon_type"), F.col("condition_amount"), F.col("condition_num"),
                         F.col("benefit_amount"), F.col("benefit_discount"), COUPON_RULE_TEMPLATES)
@@ -77,7 +77,7 @@ def coupon_full(coupon: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def activity_full(rule: DataFrame, activity: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per promotion rule with its promotion, decoded type and benefit text."""
-    df = lookup(rule, activity, "activity_id", "id",
+    df = lookup(one_per_key(rule, "id"), activity, "activity_id", "id",
                 {"activity_name": "activity_name", "activity_desc": "activity_desc",
                  "start_time": "start_time", "end_time": "end_time", "create_time": "create_time"})
     df = decode(df, dictionary, "activity_type", ACTIVITY_TYPE, "activity_type_name")
@@ -93,7 +93,7 @@ def activity_full(rule: DataFrame, activity: DataFrame, dictionary: DataFrame) -
 
 def province_full(province: DataFrame, region: DataFrame) -> DataFrame:
     """One row per province with its region name."""
-    df = lookup(province, region, "region_id", "id", {"region_name": "region_name"})
+    df = lookup(one_per_key(province, "id"), region, "region_id", "id", {"region_name": "region_name"})
     return df.select("id", F.col("name").alias("province_name"), "area_code", "iso_code",
                      "iso_3166_2", "region_id", "region_name")
 
