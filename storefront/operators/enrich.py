@@ -12,15 +12,30 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Record a known upper bound on the rows of ``df`` (for broadcast decisions)."""
+    df._storefront_row_bound = rows
+    return df
+
+
+def row_bound(df: DataFrame) -> int | None:
+    """The bound recorded by :func:`with_row_bound`, if any."""
+    return getattr(df, "_storefront_row_bound", None)
+
+
 def broadcast_if_small(df: DataFrame, rows: int | None = None,
                        max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
-    ``rows`` is a known row count; when omitted the table is counted (one
-    small job).  Beyond the bound the table is returned unmarked and Spark
-    picks a shuffle join, or adaptive execution a broadcast if the runtime
-    size turns out small.
+    ``rows`` is a known upper bound on the row count (for example the row
+    count of the snapshot a lookup table was filtered or grouped from); when
+    neither it nor a recorded bound is known the table is counted (one small
+    job).  Beyond the bound the table is returned unmarked and Spark picks a
+    shuffle join, or adaptive execution a broadcast if the runtime size turns
+    out small.
     """
+    if rows is None:
+        rows = row_bound(df)
     if rows is None:
         rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df
@@ -32,6 +47,7 @@ def decode(df: DataFrame, dictionary: DataFrame, code: str, parent: str, name: s
 
     A code whose dictionary entry has another parent decodes to NULL.
     """
+    rows = rows if rows is not None else row_bound(dictionary)
     group = (dictionary.where(F.col("parent_code") == parent)
              .groupBy(F.col("dic_code").alias(f"_{name}_code"))
              .agg(F.min("dic_name").alias(name)))
@@ -47,6 +63,7 @@ def lookup(df: DataFrame, table: DataFrame, left_key: str, right_key: str,
     The lookup table is reduced to one row per key first (the least row
     when a key repeats), so the join can never multiply fact rows.
     """
+    rows = rows if rows is not None else row_bound(table)
     picked = F.min(F.struct(*[F.col(src).alias(dst) for src, dst in columns.items()]))
     right = (table.where(F.col(right_key).isNotNull())
              .groupBy(F.col(right_key).alias("_lk")).agg(picked.alias("_v"))

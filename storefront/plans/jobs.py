@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from storefront.functions.time import DEFAULT_ZONE, day_of_epoch, epoch_day_start, shift_day
 from storefront.operators.cdc import bootstrap_envelopes, envelopes_between
+from storefront.operators.enrich import row_bound, with_row_bound
 from storefront.operators.history import accumulate_to_date, scd2_merge
 from storefront.operators.quality import check_value_range
 from storefront.plans import warehouse as wh
@@ -279,35 +280,58 @@ def import_db_snapshots(spark: SparkSession, db_changes: DataFrame, day: str, ou
 # ---------------------------------------------------------- full loads
 
 
-def _write_model(w: wh.Warehouse, name: str, out_root: str, mode: str) -> None:
+DAILY_SUMMARIES = ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_refund_1d",
+                   "dws_trade_user_order_1d", "dws_trade_user_cart_add_1d",
+                   "dws_trade_user_payment_1d", "dws_trade_user_order_refund_1d",
+                   "dws_trade_province_order_1d", "dws_traffic_session_page_view_1d",
+                   "dws_traffic_page_visitor_page_view_1d")
+
+
+def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str, mode: str) -> None:
+    """Write one model for ``w.day`` and make ``w`` read it back from storage.
+
+    ``mode`` 'history' back-fills event-day partitions of facts and daily
+    summaries; 'day' writes only the partition of ``w.day``.  Later layers of
+    the same load then read the stored table (whose day partitions prune
+    their day filters) instead of recomputing it from the raw feeds.
+    """
     df = getattr(w, name)
     if name == "dwd_trade_cart_full":
         sinks.overwrite_partition(df, out_root, name, w.day)
+        back = sinks.read_partition(spark, out_root, name, w.day).drop("dt")
     elif name.startswith("dwd_"):
-        col = "date_id"
         if mode == "history":
-            sinks.overwrite_dynamic(df.withColumn("dt", F.col(col)), out_root, name)
+            sinks.overwrite_dynamic(df.withColumn("dt", F.col("date_id")), out_root, name)
         else:
-            sinks.overwrite_partition(df.where(F.col(col) == w.day).withColumn("dt", F.col(col)),
+            sinks.overwrite_partition(df.where(F.col("date_id") == w.day).withColumn("dt", F.col("date_id")),
                                       out_root, name, w.day)
-    elif name in ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_refund_1d",
-                  "dws_trade_user_order_1d", "dws_trade_user_cart_add_1d",
-                  "dws_trade_user_payment_1d", "dws_trade_user_order_refund_1d",
-                  "dws_trade_province_order_1d", "dws_traffic_session_page_view_1d",
-                  "dws_traffic_page_visitor_page_view_1d"):
+        stored = sinks.read_table(spark, out_root, name)
+        back = stored.drop("date_id").withColumnRenamed("dt", "date_id").select(*df.columns)
+    elif name in DAILY_SUMMARIES:
         if mode == "history":
             sinks.overwrite_dynamic(df, out_root, name)
         else:
             sinks.overwrite_partition(df.where(F.col("dt") == w.day), out_root, name, w.day)
+        back = sinks.read_table(spark, out_root, name).select(*df.columns)
     elif name.startswith("ads_"):
         sinks.replace_report_day(df, out_root, name, w.day)
+        back = sinks.read_partition(spark, out_root, name, w.day).select(*df.columns)
+    elif "dt" in df.columns:
+        sinks.overwrite_partition(df, out_root, name, w.day)
+        back = sinks.read_partition(spark, out_root, name, w.day).select(*df.columns)
     else:
-        sinks.overwrite_partition(df.withColumn("dt", F.lit(w.day)) if "dt" not in df.columns else df,
-                                  out_root, name, w.day)
+        bound = row_bound(df)
+        sinks.overwrite_partition(df.withColumn("dt", F.lit(w.day)), out_root, name, w.day)
+        back = sinks.read_partition(spark, out_root, name, w.day).select(*df.columns)
+        if bound is not None:
+            with_row_bound(back, bound)
+    w.__dict__[name] = back
 
 
-def _write_user_zip_history(w: wh.Warehouse, out_root: str) -> None:
-    sinks.overwrite_dynamic(w.dim_user_zip.withColumn("dt", F.col("end_date")), out_root, "dim_user_zip")
+def _write_user_zip_history(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
+    zip_df = w.dim_user_zip
+    sinks.overwrite_dynamic(zip_df.withColumn("dt", F.col("end_date")), out_root, "dim_user_zip")
+    w.__dict__["dim_user_zip"] = sinks.read_table(spark, out_root, "dim_user_zip").select(*zip_df.columns)
 
 
 def load_history(spark: SparkSession, raw_root: str, out_root: str, day: str | None = None) -> DataFrame:
@@ -323,11 +347,11 @@ def load_history(spark: SparkSession, raw_root: str, out_root: str, day: str | N
     w = wh.Warehouse(spark, raw_root, day=day, bootstrap_day=first)
     for name in wh.DIMENSIONS:
         if name == "dim_user_zip":
-            _write_user_zip_history(w, out_root)
+            _write_user_zip_history(spark, w, out_root)
         else:
-            _write_model(w, name, out_root, "history")
+            _write_model(spark, w, name, out_root, "history")
     for name in wh.FACTS + wh.SUMMARIES + wh.REPORTS:
-        _write_model(w, name, out_root, "history")
+        _write_model(spark, w, name, out_root, "history")
     return written_counts(spark, out_root, wh.DIMENSIONS + wh.FACTS + wh.SUMMARIES + wh.REPORTS)
 
 
@@ -352,6 +376,7 @@ def advance_user_zip(spark: SparkSession, w: wh.Warehouse, out_root: str, stagin
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     sinks.overwrite_dynamic(staged.withColumn("dt", F.col("end_date")), out_root, "dim_user_zip")
+    w.__dict__["dim_user_zip"] = sinks.read_table(spark, out_root, "dim_user_zip").drop("dt")
 
 
 def advance_to_date(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
@@ -382,6 +407,9 @@ def advance_to_date(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None
     login_td = accumulate_to_date(login_prev, logins, ["user_id"], {}, {"login_date_last": "login_date_last"},
                                   {"login_count_td": "login_count_td"}, w.day)
     sinks.overwrite_partition(login_td, out_root, "dws_user_user_login_td", w.day)
+    for name in ("dws_trade_user_order_td", "dws_trade_user_payment_td", "dws_user_user_login_td"):
+        w.__dict__[name] = sinks.read_partition(spark, out_root, name, w.day)
+    w.stored_login_td[before] = login_prev
 
 
 STATEFUL = ("dim_user_zip", "dws_trade_user_order_td", "dws_trade_user_payment_td",
@@ -406,15 +434,17 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
         if name == "dim_user_zip":
             advance_user_zip(spark, w, out_root, os.path.join(staging, "dim_user_zip"))
         else:
-            _write_model(w, name, out_root, "day")
+            _write_model(spark, w, name, out_root, "day")
     for name in wh.FACTS:
-        _write_model(w, name, out_root, "day")
+        _write_model(spark, w, name, out_root, "day")
+    for name in DAILY_SUMMARIES:
+        _write_model(spark, w, name, out_root, "day")
     advance_to_date(spark, w, out_root)
     for name in wh.SUMMARIES:
-        if name not in STATEFUL:
-            _write_model(w, name, out_root, "day")
+        if name not in STATEFUL and name not in DAILY_SUMMARIES:
+            _write_model(spark, w, name, out_root, "day")
     for name in wh.REPORTS:
-        _write_model(w, name, out_root, "day")
+        _write_model(spark, w, name, out_root, "day")
     if export_root is not None:
         export_reports(spark, w, export_root, os.path.join(staging, "export"))
     parts = []

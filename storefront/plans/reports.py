@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storefront.functions.numeric import rate, truncated_mean
 from storefront.functions.text import step_label
 from storefront.functions.time import shift_day
+from storefront.operators.enrich import broadcast_if_small, row_bound
 from storefront.operators.horizons import explode_horizons, first_day, unpivot_horizons
 from storefront.operators.metrics import align_metrics, repeat_rate, top_k_per_group
 from storefront.operators.sessions import SLICE_MS, path_steps
@@ -214,7 +215,8 @@ CATEGORY_PATH = ["category1_id", "category1_name", "category2_id", "category2_na
 def sku_cart_num_top3_by_cate(open_cart: DataFrame, skus: DataFrame, day: str, k: int = 3) -> DataFrame:
     """Per category path: SKUs ranked 1..k by units in open carts, ties included."""
     units = open_cart.groupBy("sku_id").agg(F.sum("sku_num").alias("cart_num"))
-    names = skus.select(F.col("id").alias("_sku"), "sku_name", *CATEGORY_PATH)
+    names = broadcast_if_small(skus.select(F.col("id").alias("_sku"), "sku_name", *CATEGORY_PATH),
+                               row_bound(skus))
     df = units.join(names, units["sku_id"] == names["_sku"], "left")
     ranked = top_k_per_group(df, ["category1_id", "category2_id", "category3_id"], "cart_num", k)
     return ranked.select(_dt(day), *CATEGORY_PATH, "sku_id", "sku_name",

@@ -10,8 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from storefront.functions.time import shift_day
 from storefront.plans import jobs
 from storefront.plans import warehouse as wh
 from storefront.session import fresh_dir, tune
@@ -102,31 +102,26 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_day(spark: SparkSession, root: str) -> DataFrame:
-    """Bootstrap load, then daily loads up to the business date with export.
+    """Daily load of the business date on top of a warehouse loaded up to the day before.
 
-    Returns rows written per table for the business date.
+    The state of the day before (user history, to-date totals, daily
+    partitions) is built by a first-day load as of that day; the daily load
+    then advances every layer by one day and exports the reports.  Returns
+    rows written per table for the business date.
     """
     tune(spark)
     first, last = _days(spark, root)
     out = fresh_dir(spark, "warehouse")
-    export = os.path.join(out, "_serving")
-    jobs.load_history(spark, root, out, first)
-    from storefront.functions.time import day_range
-
-    result = None
-    for day in day_range(first, last)[1:]:
-        result = jobs.load_day(spark, root, out, day, export_root=export if day == last else None)
-    return result
+    jobs.load_history(spark, root, out, shift_day(last, -1))
+    return jobs.load_day(spark, root, out, last, export_root=os.path.join(out, "_serving"))
 
 
 def export_reports(spark: SparkSession, root: str) -> DataFrame:
     """Publish the business date's reports by primary key; returns rows per report."""
     tune(spark)
     w = wh.Warehouse(spark, root)
+    w.materialize("order_lines", "recent_page_views", "dwd_user_login_inc", "dwd_user_register_inc",
+                  "dwd_trade_order_refund_inc", "dwd_trade_pay_detail_suc_inc",
+                  "dwd_trade_cart_add_inc", "dim_sku_full", "dim_province_full")
     work = fresh_dir(spark, "serving")
-    first = jobs.export_reports(spark, w, os.path.join(work, "store"), os.path.join(work, "staging1"))
-    first.collect()
-    return jobs.export_reports(spark, w, os.path.join(work, "store"), os.path.join(work, "staging2"))
-
-
-__all__ = ["F"]
+    return jobs.export_reports(spark, w, os.path.join(work, "store"), os.path.join(work, "staging"))

@@ -19,10 +19,11 @@ from storefront.plans import dimensions as dims
 from storefront.plans import facts
 from storefront.plans import reports as rep
 from storefront.plans import summaries as sums
-from storefront.session import tune
+from storefront.session import shared_dir, tune
 from storefront.sources.changes import table_changes
 from storefront.sources.logs import distinct_records
-from storefront.sources.raw import read_raw, snapshot_days
+from storefront.operators.enrich import row_bound, with_row_bound
+from storefront.sources.raw import read_raw, snapshot_inventory
 from storefront.sources.snapshots import cart_snapshot, catalog_snapshot
 
 
@@ -42,13 +43,31 @@ class Warehouse:
         self.root = root
         self.zone = zone
         self.lookback_days = lookback_days
+        # To-date login tables of earlier days already stored by a load.
+        self.stored_login_td: dict[str, DataFrame] = {}
         self.slice_ms = slice_ms
-        if day is None or bootstrap_day is None:
-            first, last = snapshot_days(self.raw("catalog_lines"))
-            day = day or last
-            bootstrap_day = bootstrap_day or first
-        self.day = day
-        self.bootstrap_day = bootstrap_day
+        self.inventory = snapshot_inventory(self.raw("catalog_lines"))
+        days = sorted({d for _, d in self.inventory})
+        if not days and (day is None or bootstrap_day is None):
+            raise ValueError("the catalog snapshot feed is empty")
+        self.day = day or days[-1]
+        self.bootstrap_day = bootstrap_day or days[0]
+
+    def materialize(self, *names: str) -> None:
+        """Compute the named models once and keep them in the shared checkpoint folder.
+
+        Later models read the checkpointed rows instead of recomputing them,
+        and their lineage starts there.  Call it before building models that
+        depend on these.
+        """
+        shared_dir(self.spark)
+        for name in names:
+            df = getattr(self, name)
+            bound = row_bound(df)
+            saved = df.checkpoint(eager=True)
+            if bound is not None:
+                with_row_bound(saved, bound)
+            self.__dict__[name] = saved
 
     # ------------------------------------------------------------- inputs
 
@@ -56,8 +75,14 @@ class Warehouse:
         return read_raw(self.spark, self.root, name)
 
     def snapshot(self, table: str, day: str | None = None) -> DataFrame:
-        """Typed catalog snapshot of ``table`` on ``day`` (default: the business date)."""
-        return catalog_snapshot(self.raw("catalog_lines"), table, day or self.day)
+        """Typed catalog snapshot of ``table`` on ``day`` (default: the business date).
+
+        Carries its row count as a bound, so lookups against it decide on
+        broadcasting without a job of their own.
+        """
+        day = day or self.day
+        df = catalog_snapshot(self.raw("catalog_lines"), table, day)
+        return with_row_bound(df, self.inventory.get((table, day), 0))
 
     def cart_snapshot(self, day: str | None = None) -> DataFrame:
         return cart_snapshot(self.raw("cart_lines"), day or self.day)
@@ -92,9 +117,10 @@ class Warehouse:
     @cached_property
     def dim_sku_full(self) -> DataFrame:
         s = self.snapshot
-        return dims.sku_full(s("sku_info"), s("spu_info"), s("base_category3"), s("base_category2"),
-                             s("base_category1"), s("base_trademark"), s("sku_attr_value"),
-                             s("sku_sale_attr_value"))
+        df = dims.sku_full(s("sku_info"), s("spu_info"), s("base_category3"), s("base_category2"),
+                           s("base_category1"), s("base_trademark"), s("sku_attr_value"),
+                           s("sku_sale_attr_value"))
+        return with_row_bound(df, self.inventory.get(("sku_info", self.day), 0))
 
     @cached_property
     def dim_coupon_full(self) -> DataFrame:
@@ -107,7 +133,8 @@ class Warehouse:
 
     @cached_property
     def dim_province_full(self) -> DataFrame:
-        return dims.province_full(self.snapshot("base_province"), self.snapshot("base_region"))
+        df = dims.province_full(self.snapshot("base_province"), self.snapshot("base_region"))
+        return with_row_bound(df, self.inventory.get(("base_province", self.day), 0))
 
     def dim_user_zip_as_of(self, day: str) -> DataFrame:
         return dims.user_zip(self.changes("user_info"), self.bootstrap_day, day)
@@ -323,6 +350,8 @@ class Warehouse:
         return sums.user_payment_td(self.dws_trade_user_payment_1d, self.day)
 
     def login_td_as_of(self, day: str) -> DataFrame:
+        if day in self.stored_login_td:
+            return self.stored_login_td[day]
         return sums.user_login_td(self.dwd_user_login_inc, self.bootstrap_users,
                                   self.bootstrap_day, day)
 

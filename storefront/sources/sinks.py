@@ -75,25 +75,31 @@ def upsert_by_key(spark: SparkSession, df: DataFrame, root: str, table: str, key
                   staging: str, partition: str = "dt") -> None:
     """Insert rows of ``df``, replacing stored rows that share the primary ``keys``.
 
-    ``keys`` must include the partition column.  Only partitions touched by
-    ``df`` are rewritten: their stored rows minus the replaced keys, plus the
-    new rows, are staged in ``staging`` and then written over those
-    partitions (a table cannot be read and overwritten in one job).
+    ``keys`` must include the partition column.  The new rows are computed
+    once into ``staging``; a key repeated among them is an error.  Only
+    partitions touched by them are rewritten: their stored rows minus the
+    replaced keys, plus the new rows, are staged and then written over those
+    partitions (a table cannot be read and overwritten in one job).  The
+    partition values touched are few (one per business day), so they are
+    listed on the driver to prune the stored table.
     """
     if partition not in keys:
         raise ValueError("the primary key must include the partition column")
-    dupes = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count()
-    if dupes:
+    new_path = os.path.join(staging, "new")
+    df.write.mode("overwrite").parquet(new_path)
+    new = df.sparkSession.read.parquet(new_path)
+    if new.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count():
         raise ValueError(f"rows of {table} repeat a primary key {keys}")
     path = table_path(root, table)
-    merged = df
+    merged = new
     if exists(spark, path):
-        stored = read_table(spark, root, table).select(*df.columns)
-        days = df.select(partition).distinct()
-        stored = stored.join(days, partition, "left_semi")
-        replaced = df.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        stored = read_table(spark, root, table).select(*new.columns)
+        days = [r[0] for r in new.select(partition).distinct().collect()]
+        stored = stored.where(F.col(partition).isin(*days))
+        replaced = new.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
         kept = stored.join(replaced, [stored[k].eqNullSafe(replaced[f"_k_{k}"]) for k in keys],
                            "left_anti")
-        merged = kept.unionByName(df)
-    merged.write.mode("overwrite").parquet(staging)
-    overwrite_dynamic(spark.read.parquet(staging), root, table, partition)
+        merged = kept.unionByName(new)
+    merged_path = os.path.join(staging, "merged")
+    merged.write.mode("overwrite").parquet(merged_path)
+    overwrite_dynamic(spark.read.parquet(merged_path), root, table, partition)
