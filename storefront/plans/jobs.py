@@ -328,6 +328,43 @@ def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str,
     w.__dict__[name] = back
 
 
+# Models of one load grouped into layers: a model only reads models of
+# earlier layers, so the models of a layer are written concurrently.
+LAYERS = [
+    ["dim_sku_full", "dim_coupon_full", "dim_activity_full", "dim_province_full"],
+    ["dwd_trade_cart_add_inc", "dwd_trade_order_detail_inc", "dwd_trade_cancel_detail_inc",
+     "dwd_trade_pay_detail_suc_inc", "dwd_trade_order_refund_inc", "dwd_trade_refund_pay_suc_inc",
+     "dwd_trade_cart_full", "dwd_tool_coupon_get_inc", "dwd_tool_coupon_order_inc",
+     "dwd_tool_coupon_pay_inc", "dwd_interaction_favor_add_inc", "dwd_interaction_comment_inc",
+     "dwd_traffic_page_view_inc", "dwd_traffic_start_inc", "dwd_traffic_action_inc",
+     "dwd_traffic_display_inc", "dwd_traffic_error_inc"],
+    ["dwd_user_register_inc", "dwd_user_login_inc"],
+    list(DAILY_SUMMARIES),
+    ["dws_trade_user_sku_order_nd", "dws_trade_user_sku_order_refund_nd", "dws_trade_user_order_nd",
+     "dws_trade_user_cart_add_nd", "dws_trade_user_payment_nd", "dws_trade_user_order_refund_nd",
+     "dws_trade_province_order_nd", "dws_trade_coupon_order_nd", "dws_trade_activity_order_nd",
+     "dws_traffic_page_visitor_page_view_nd"],
+    ["dws_trade_user_order_td", "dws_trade_user_payment_td", "dws_user_user_login_td"],
+    ["ads_traffic_stats_by_channel", "ads_page_path", "ads_user_change", "ads_user_retention",
+     "ads_user_stats", "ads_user_action", "ads_new_buyer_stats", "ads_repeat_purchase_by_tm",
+     "ads_trade_stats_by_tm", "ads_trade_stats_by_cate", "ads_sku_cart_num_top3_by_cate",
+     "ads_trade_stats", "ads_order_by_province", "ads_coupon_stats", "ads_activity_stats"],
+]
+
+# Concurrent write jobs per layer.  Each job is planned and scheduled by
+# Spark as usual; running several at once keeps executors busy while one
+# job's small final stages run.
+WRITERS = 4
+
+
+def _in_parallel(fn, items, workers: int = WRITERS) -> None:
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(fn, item) for item in items]:
+            f.result()
+
+
 def _write_user_zip_history(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
     zip_df = w.dim_user_zip
     sinks.overwrite_dynamic(zip_df.withColumn("dt", F.col("end_date")), out_root, "dim_user_zip")
@@ -345,13 +382,9 @@ def load_history(spark: SparkSession, raw_root: str, out_root: str, day: str | N
     first, _ = snapshot_days(catalog)
     day = day or first
     w = wh.Warehouse(spark, raw_root, day=day, bootstrap_day=first)
-    for name in wh.DIMENSIONS:
-        if name == "dim_user_zip":
-            _write_user_zip_history(spark, w, out_root)
-        else:
-            _write_model(spark, w, name, out_root, "history")
-    for name in wh.FACTS + wh.SUMMARIES + wh.REPORTS:
-        _write_model(spark, w, name, out_root, "history")
+    _write_user_zip_history(spark, w, out_root)
+    for layer in LAYERS:
+        _in_parallel(lambda name: _write_model(spark, w, name, out_root, "history"), layer)
     return written_counts(spark, out_root, wh.DIMENSIONS + wh.FACTS + wh.SUMMARIES + wh.REPORTS)
 
 
@@ -430,21 +463,12 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     first, _ = snapshot_days(catalog)
     w = wh.Warehouse(spark, raw_root, day=day, bootstrap_day=first)
     staging = os.path.join(out_root, "_staging", f"load-{day}")
-    for name in wh.DIMENSIONS:
-        if name == "dim_user_zip":
-            advance_user_zip(spark, w, out_root, os.path.join(staging, "dim_user_zip"))
-        else:
-            _write_model(spark, w, name, out_root, "day")
-    for name in wh.FACTS:
-        _write_model(spark, w, name, out_root, "day")
-    for name in DAILY_SUMMARIES:
-        _write_model(spark, w, name, out_root, "day")
-    advance_to_date(spark, w, out_root)
-    for name in wh.SUMMARIES:
-        if name not in STATEFUL and name not in DAILY_SUMMARIES:
-            _write_model(spark, w, name, out_root, "day")
-    for name in wh.REPORTS:
-        _write_model(spark, w, name, out_root, "day")
+    advance_user_zip(spark, w, out_root, os.path.join(staging, "dim_user_zip"))
+    for layer in LAYERS:
+        if layer[0] == "dws_trade_user_order_td":
+            advance_to_date(spark, w, out_root)
+            continue
+        _in_parallel(lambda name: _write_model(spark, w, name, out_root, "day"), layer)
     if export_root is not None:
         export_reports(spark, w, export_root, os.path.join(staging, "export"))
     parts = []
@@ -466,10 +490,13 @@ def export_reports(spark: SparkSession, w: wh.Warehouse, export_root: str, stagi
     uses :func:`export_jdbc_upsert` with the same keys.  Returns
     ``(report, dt, row_count)`` read back from the store.
     """
+    def publish(name: str) -> None:
+        sinks.upsert_by_key(spark, getattr(w, name), export_root, name, REPORT_KEYS[name],
+                            os.path.join(staging, name))
+
+    _in_parallel(publish, wh.REPORTS)
     out = []
     for name in wh.REPORTS:
-        df = getattr(w, name)
-        sinks.upsert_by_key(spark, df, export_root, name, REPORT_KEYS[name], os.path.join(staging, name))
         out.append(sinks.read_partition(spark, export_root, name, w.day)
                    .agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("report"), F.lit(w.day).alias("dt"), "row_count"))

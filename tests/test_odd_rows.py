@@ -10,8 +10,7 @@ from storefront.plans.warehouse import DIMENSIONS, FACTS, REPORTS, SUMMARIES, Wa
 
 @pytest.fixture(scope="module")
 def odd_warehouse(spark, data_dir):
-    return Warehouse(spark, os.path.join(data_dir, "..", "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd"))
+    return Warehouse(spark, os.path.join(data_dir, "odd"))
 
 
 @pytest.mark.parametrize("name", DIMENSIONS + FACTS + SUMMARIES + REPORTS)
