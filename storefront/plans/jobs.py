@@ -32,7 +32,7 @@ from storefront.schemas import (
 from storefront.session import tune
 from storefront.sources import sinks
 from storefront.sources.changes import distinct_envelopes, table_changes
-from storefront.sources.logs import event_day, is_json_object
+from storefront.sources.logs import stamped_records
 from storefront.sources.raw import read_raw, snapshot_days
 from storefront.sources.snapshots import parse_lines, raw_fields
 from storefront.plans.dimensions import USER_COLUMNS, user_changes_per_day
@@ -152,9 +152,7 @@ def land_raw_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     """
     tune(spark)
     log = read_raw(spark, raw_root, "log_lines")
-    valid = log.where(is_json_object(F.col("value")))
-    days = valid.withColumn("dt", event_day(F.col("value"), zone))
-    log_day = days.where(F.col("dt") == day).select("value", "kafka_partition", "kafka_offset", "dt")
+    log_day = stamped_records(log, zone).where(F.col("dt") == day).select("value", "kafka_partition", "kafka_offset", "dt")
     sinks.overwrite_partition(log_day, out_root, "ods_log_inc", day)
 
     changes = read_raw(spark, raw_root, "db_changes").where(F.col("tbl").isin(*LANDED_CHANGE_TABLES))

@@ -19,7 +19,7 @@ from storefront.plans import dimensions as dims
 from storefront.plans import facts
 from storefront.plans import reports as rep
 from storefront.plans import summaries as sums
-from storefront.session import shared_dir, tune
+from storefront.session import fresh_dir, tune
 from storefront.sources.changes import table_changes
 from storefront.sources.logs import distinct_records
 from storefront.operators.enrich import row_bound, with_row_bound
@@ -53,18 +53,23 @@ class Warehouse:
         self.day = day or days[-1]
         self.bootstrap_day = bootstrap_day or days[0]
 
-    def materialize(self, *names: str) -> None:
-        """Compute the named models once and keep them in the shared checkpoint folder.
+    def materialize(self, *names: str, folder: str | None = None) -> None:
+        """Compute the named models once into Parquet tables and read them back.
 
-        Later models read the checkpointed rows instead of recomputing them,
-        and their lineage starts there.  Call it before building models that
-        depend on these.
+        The tables go to ``folder`` (default: a fresh folder under the shared
+        ``spark.checkpoint.dir``).  Later models read the stored rows instead
+        of recomputing them, and their lineage starts there, so a lost
+        executor costs a re-read rather than a recomputation.
         """
-        shared_dir(self.spark)
+        import os
+
+        folder = folder or fresh_dir(self.spark, "materialized")
         for name in names:
             df = getattr(self, name)
             bound = row_bound(df)
-            saved = df.checkpoint(eager=True)
+            path = os.path.join(folder, name)
+            df.write.mode("overwrite").parquet(path)
+            saved = self.spark.read.parquet(path)
             if bound is not None:
                 with_row_bound(saved, bound)
             self.__dict__[name] = saved

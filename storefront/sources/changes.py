@@ -28,8 +28,13 @@ def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def row_image(data: str, table: str) -> list:
-    """Typed columns of a table's JSON row image."""
-    parsed = F.from_json(F.col(data), row_image_schema(table))
+    """Typed columns of a table's JSON row image held in struct column ``data``.
+
+    ``data`` must already hold the parsed struct (see :func:`table_changes`):
+    taking fields straight from a ``from_json`` call lets the optimizer prune
+    its schema per field, which parses the text once per field.
+    """
+    parsed = F.col(data)
     cols = []
     for name, kind in CHANGE_FIELDS[table]:
         value = parsed[name]
@@ -51,6 +56,7 @@ def table_changes(db_changes: DataFrame, table: str, zone: str = DEFAULT_ZONE,
     if types is not None:
         env = env.where(F.col("type").isin(*types))
     env = distinct_envelopes(env.select("database", "tbl", "type", "ts", "data", "old"))
+    env = env.withColumn("_row", F.from_json(F.col("data"), row_image_schema(table)))
     return env.select(
         F.col("type"),
         F.col("ts"),
@@ -58,5 +64,5 @@ def table_changes(db_changes: DataFrame, table: str, zone: str = DEFAULT_ZONE,
         local_time_of_epoch(F.col("ts"), "s", zone).alias("ts_time"),
         F.col("old"),
         F.col("data").alias("data_text"),
-        *row_image("data", table),
+        *row_image("_row", table),
     )

@@ -15,13 +15,21 @@ def distinct_records(app_log: DataFrame) -> DataFrame:
     return app_log.dropDuplicates()
 
 
-def is_json_object(text: Column) -> Column:
+def parsed_json(text: Column) -> Column:
+    """The text parsed as a variant; NULL for empty, truncated or non-JSON text
+    and for objects with a duplicated key."""
+    return F.try_parse_json(text)
+
+
+def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when the whole text is one JSON object without duplicated keys.
 
     Empty, truncated and non-JSON text, bare scalars, arrays and objects
-    followed by trailing text are all rejected.
+    followed by trailing text are all rejected.  Pass ``parsed`` (from
+    :func:`parsed_json`, computed once in an earlier projection) to avoid
+    parsing the text again.
     """
-    parsed = F.try_parse_json(text)
+    parsed = parsed_json(text) if parsed is None else parsed
     trimmed = F.trim(text)
     return (parsed.isNotNull()
             & trimmed.startswith("{") & trimmed.endswith("}")
@@ -29,12 +37,21 @@ def is_json_object(text: Column) -> Column:
 
 
 def event_day(text: Column, zone: str = DEFAULT_ZONE, unit: str = "ms",
-              field: str = "ts") -> Column:
+              field: str = "ts", parsed: Column | None = None) -> Column:
     """Local day of a record's own top-level epoch field, read from its JSON text.
 
     Missing, NULL or non-integer values give ``'unknown'``.
     """
-    value = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    parsed = parsed_json(text) if parsed is None else parsed
+    value = F.try_variant_get(parsed, f"$.{field}", "variant")
     integral = F.schema_of_variant(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     epoch = F.when(integral, F.try_variant_get(value, "$", "bigint"))
     return F.coalesce(day_of_epoch(epoch, unit, zone), F.lit(UNKNOWN_DAY))
+
+
+def stamped_records(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Valid log lines with ``dt``, their own local event day; the text is parsed once."""
+    parsed = lines.withColumn("_json", parsed_json(F.col("value")))
+    return (parsed.where(is_json_object(F.col("value"), F.col("_json")))
+            .withColumn("dt", event_day(F.col("value"), zone, parsed=F.col("_json")))
+            .drop("_json"))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storefront.functions.time import DEFAULT_ZONE, day_of_epoch
 from storefront.schemas import CHANGE_ENVELOPE_SCHEMA, LANDED_CHANGE_TABLES, LOG_LINE_SCHEMA
-from storefront.sources.logs import UNKNOWN_DAY, event_day, is_json_object
+from storefront.sources.logs import UNKNOWN_DAY, stamped_records
 
 # Roll a landed file after this many records (the size cap), and commit a
 # batch at this interval (the time cap).
@@ -62,9 +62,7 @@ def valid_log_records(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     a record without an integral ``ts`` is filed under ``'unknown'``.
     Redelivered copies are kept: every offset is one landed row.
     """
-    return (lines.where(is_json_object(F.col("value")))
-            .select(event_day(F.col("value"), zone).alias("dt"), "value", "kafka_partition",
-                    "kafka_offset"))
+    return stamped_records(lines, zone).select("dt", "value", "kafka_partition", "kafka_offset")
 
 
 def routed_changes(envelopes: DataFrame, tables=LANDED_CHANGE_TABLES,
