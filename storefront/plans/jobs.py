@@ -443,10 +443,6 @@ def advance_to_date(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None
     w.stored_login_td[before] = login_prev
 
 
-STATEFUL = ("dim_user_zip", "dws_trade_user_order_td", "dws_trade_user_payment_td",
-            "dws_user_user_login_td")
-
-
 def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
              export_root: str | None = None) -> DataFrame:
     """Daily load: advance every layer by ``day`` in dependency order, then export.
