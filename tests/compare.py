@@ -22,13 +22,13 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return format(v.quantize(decimal.Decimal("0.01")), "f") if v == v.to_integral_value() or True else str(v)
+        return format(v.quantize(decimal.Decimal("0.01")), "f")
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, (datetime.date, datetime.datetime)):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
