@@ -24,6 +24,19 @@ def _slice(ts: str, slice_ms: int) -> Column:
     return F.floor(F.col(ts) / F.lit(slice_ms)).cast("bigint")
 
 
+def _join_slices(rows: DataFrame, per_slice: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach per-slice values to rows on ``keys``, NULL keys matching NULL keys.
+
+    A group key may be NULL (views before any session opening have no
+    session id), and such rows still form one group, so the join compares
+    keys null-safely.
+    """
+    right = per_slice.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
+                             *[c for c in per_slice.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(right[f"_s_{k}"]) for k in keys]
+    return rows.join(right, cond, "left").drop(*[f"_s_{k}" for k in keys])
+
+
 def sessionize(views: DataFrame, group: Sequence[str], ts: str, tiebreak: str,
                opens: Column, session_key: Column, name: str = "session_id",
                slice_ms: int = SLICE_MS) -> DataFrame:
@@ -47,7 +60,7 @@ def sessionize(views: DataFrame, group: Sequence[str], ts: str, tiebreak: str,
     w_slices = (Window.partitionBy(*group).orderBy("_slice")
                 .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_slice.select(*keys, F.max("_slice_open").over(w_slices).alias("_carry"))
-    out = df.join(carry, keys, "left")
+    out = _join_slices(df, carry, keys)
     return (out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry"))["k"])
             .drop("_slice", "_open", "_local", "_carry"))
 
@@ -77,7 +90,7 @@ def path_steps(views: DataFrame, group: Sequence[str], ts: str, tiebreak: str, v
                    F.lit(0)).alias("_offset"),
         F.lead(F.struct(F.col("_first").alias("v")), 1).over(w_slices).alias("_next_slice"),
     )
-    out = df.join(offsets, keys, "left")
+    out = _join_slices(df, offsets, keys)
     following = F.coalesce(F.col("_lead"), F.col("_next_slice"))
     return (out.withColumn(step, F.col("_offset") + F.col("_rn"))
             .withColumn(has_next, following.isNotNull())

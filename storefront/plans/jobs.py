@@ -9,6 +9,7 @@ query catalogue place them under the session's shared folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,18 @@ REPORT_KEYS = {
     "ads_user_stats": ["dt", "recent_days"],
 }
 
+# Concurrent write jobs (per layer of a load, or per table of a landing).
+# Each job is planned and scheduled by Spark as usual; running several at
+# once keeps executors busy while one job's small final stages run.
+WRITERS = 4
+
+
+def _in_parallel(fn, items, workers: int = WRITERS) -> None:
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for f in [pool.submit(fn, item) for item in items]:
+            f.result()
+
+
 # ----------------------------------------------------------- snapshots
 
 
@@ -75,12 +88,12 @@ def parse_snapshots(catalog_lines: DataFrame, cart_lines: DataFrame, out_root: s
     lines = snapshot_lines(catalog_lines, cart_lines)
     if day is not None:
         lines = lines.where(F.col("dt") == day)
-    written = []
-    for table in SNAPSHOT_FIELDS:
+    def write(table: str) -> None:
         typed = parse_lines(lines.where(F.col("tbl") == table), table)
         sinks.overwrite_dynamic(typed, out_root, f"ods_{table}_full")
-        written.append(f"ods_{table}_full")
-    return written
+
+    _in_parallel(write, list(SNAPSHOT_FIELDS))
+    return [f"ods_{table}_full" for table in SNAPSHOT_FIELDS]
 
 
 def bootstrap_cart_envelopes(cart_lines: DataFrame, day: str, zone_hours: int = 8) -> DataFrame:
@@ -163,15 +176,14 @@ def land_raw_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     changes.write.mode("overwrite").partitionBy("tbl").parquet(staged)
     landed = spark.read.option("basePath", staged).parquet(staged)
     present = [r["tbl"] for r in landed.select("tbl").distinct().collect()]
-    for table in present:
-        sinks.overwrite_partition(landed.where(F.col("tbl") == table).drop("tbl"),
-                                  out_root, f"ods_{table}_inc", day)
+    _in_parallel(lambda table: sinks.overwrite_partition(landed.where(F.col("tbl") == table).drop("tbl"),
+                                                         out_root, f"ods_{table}_inc", day), present)
 
     lines = snapshot_lines(read_raw(spark, raw_root, "catalog_lines"),
                            read_raw(spark, raw_root, "cart_lines")).where(F.col("dt") == day)
     staged_snap = os.path.join(out_root, "_staging", f"snapshots-{day}")
     lines.write.mode("overwrite").partitionBy("tbl").parquet(staged_snap)
-    for table in SNAPSHOT_FIELDS:
+    def land_snapshot(table: str) -> None:
         part = os.path.join(staged_snap, f"tbl={table}")
         if sinks.exists(spark, part):
             rows = spark.read.parquet(part)
@@ -179,6 +191,8 @@ def land_raw_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
             rows = spark.createDataFrame([], "dt string, line string")
         sinks.overwrite_partition(rows, out_root, f"ods_{table}_full", day)
 
+    _in_parallel(land_snapshot, list(SNAPSHOT_FIELDS))
+
     counts = [sinks.read_partition(spark, out_root, "ods_log_inc", day)
               .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("app_log").alias("raw_table"), "row_count")]
     for table in present:
@@ -262,11 +276,14 @@ def import_db_snapshots(spark: SparkSession, db_changes: DataFrame, day: str, ou
     in for a JDBC connection (see :func:`import_jdbc_table`).  Returns the
     landed lines as ``(tbl, dt, line)``.
     """
-    landed = []
-    for table in LANDED_CHANGE_TABLES:
+    def snapshot(table: str) -> None:
         state = _widen(table_state(db_changes, table, day, zone))
         cols = [name for name, _ in CHANGE_FIELDS[table]]
         sinks.overwrite_partition(tsv_line(state, cols), out_root, f"ods_{table}_full", day)
+
+    _in_parallel(snapshot, LANDED_CHANGE_TABLES)
+    landed = []
+    for table in LANDED_CHANGE_TABLES:
         landed.append(sinks.read_partition(spark, out_root, f"ods_{table}_full", day)
                       .select(F.lit(table).alias("tbl"), "dt", "line"))
     out = landed[0]
@@ -349,20 +366,6 @@ LAYERS = [
      "ads_trade_stats", "ads_order_by_province", "ads_coupon_stats", "ads_activity_stats"],
 ]
 
-# Concurrent write jobs per layer.  Each job is planned and scheduled by
-# Spark as usual; running several at once keeps executors busy while one
-# job's small final stages run.
-WRITERS = 4
-
-
-def _in_parallel(fn, items, workers: int = WRITERS) -> None:
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for f in [pool.submit(fn, item) for item in items]:
-            f.result()
-
-
 def _write_user_zip_history(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
     zip_df = w.dim_user_zip
     sinks.overwrite_dynamic(zip_df.withColumn("dt", F.col("end_date")), out_root, "dim_user_zip")

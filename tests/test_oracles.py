@@ -29,3 +29,14 @@ def test_sessions_and_paths_do_not_depend_on_slice_width(spark, sf_small, duck):
     w = Warehouse(spark, sf_small, slice_ms=1000)
     got = rows_of_spark(w.ads_page_path)
     assert got == rows_of_duckdb(duck, STATEMENTS["ads_page_path"])
+
+
+@pytest.mark.parametrize("name", ["ads_page_path", "dwd_user_login_inc"])
+def test_session_models_on_larger_tables(spark, data_dir, name):
+    # The larger tables hold views without a session id, which must still be
+    # numbered and grouped together.
+    root = f"{data_dir}/sf0.1"
+    got = rows_of_spark(getattr(models, name)(spark, root))
+    want = rows_of_duckdb(duckdb_views(root), STATEMENTS[name])
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (only_spark, only_duck)

@@ -75,3 +75,20 @@ def test_one_page_session_has_no_next(spark):
     df = spark.createDataFrame([("m", "d", 1, "home")], "mid string, day string, ts long, page string")
     r = path_steps(df, ["mid", "day"], "ts", "page", "page").first()
     assert (r["step"], r["next_value"], r["has_next"]) == (1, None, False)
+
+
+def test_groups_with_null_keys_are_numbered_as_one_group(spark):
+    rows = [("m", None, 10, "a"), ("m", None, 20, "b"), ("m", None, 30, "c")]
+    df = spark.createDataFrame(rows, "mid string, session string, ts long, page string")
+    for slice_ms in (15, 1000):
+        out = path_steps(df, ["mid", "session"], "ts", "page", "page", slice_ms=slice_ms).collect()
+        got = sorted((r["ts"], r["step"], r["next_value"]) for r in out)
+        assert got == [(10, 1, "b"), (20, 2, "c"), (30, 3, None)]
+
+
+def test_sessions_carry_across_slices_for_null_group_keys(spark):
+    rows = [(None, "d", 10, "home", None), (None, "d", 5000, "b", "home")]
+    df = spark.createDataFrame(rows, "mid string, day string, ts long, page string, last string")
+    out = sessionize(df, ["mid", "day"], "ts", "page", F.col("last").isNull(),
+                     F.concat(F.lit("x-"), F.col("ts").cast("string")), slice_ms=100).collect()
+    assert sorted((r["ts"], r["session_id"]) for r in out) == [(10, "x-10"), (5000, "x-10")]
