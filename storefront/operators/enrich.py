@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup table (in rows) that is shipped whole to every task.  Larger
@@ -41,6 +41,14 @@ def broadcast_if_small(df: DataFrame, rows: int | None = None,
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def completeness(cols: Sequence[Column]) -> Column:
+    """Number of non-NULL values among ``cols`` (higher means a more complete row)."""
+    total = F.lit(0)
+    for c in cols:
+        total = total + F.when(c.isNotNull(), 1).otherwise(0)
+    return total
+
+
 def decode(df: DataFrame, dictionary: DataFrame, code: str, parent: str, name: str,
            rows: int | None = None) -> DataFrame:
     """Add ``name``, the dictionary name of ``code`` within group ``parent``.
@@ -60,11 +68,14 @@ def lookup(df: DataFrame, table: DataFrame, left_key: str, right_key: str,
            columns: dict[str, str], rows: int | None = None) -> DataFrame:
     """Left join adding ``columns`` ({source: alias}) of ``table`` matched on a key.
 
-    The lookup table is reduced to one row per key first (the least row
-    when a key repeats), so the join can never multiply fact rows.
+    The lookup table is reduced to one row per key first (when a key
+    repeats, the row with the most non-NULL values, then the least), so the
+    join can never multiply fact rows.
     """
     rows = rows if rows is not None else row_bound(table)
-    picked = F.min(F.struct(*[F.col(src).alias(dst) for src, dst in columns.items()]))
+    values = [F.col(src) for src in columns]
+    picked = F.min(F.struct((-completeness(values)).alias("_q"),
+                            *[F.col(src).alias(dst) for src, dst in columns.items()]))
     right = (table.where(F.col(right_key).isNotNull())
              .groupBy(F.col(right_key).alias("_lk")).agg(picked.alias("_v"))
              .select("_lk", *[F.col("_v")[dst].alias(dst) for dst in columns.values()]))
@@ -83,12 +94,14 @@ def collect_structs(df: DataFrame, key: str, fields: Sequence[str], name: str) -
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-NULL ``key``: the least row when a key repeats.
+    """One row per non-NULL ``key``.
 
-    A deterministic choice, so reruns agree even when a snapshot delivers a
-    key twice.
+    When a key repeats, the row with the most non-NULL fields wins (a
+    truncated copy of a line loses), then the least row: a deterministic
+    choice, so reruns agree.
     """
     others = [c for c in df.columns if c != key]
+    cols = [F.col(c) for c in others]
     return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.min(F.struct(*[F.col(c) for c in others])).alias("_row"))
+            .agg(F.min(F.struct((-completeness(cols)).alias("_q"), *cols)).alias("_row"))
             .select(key, *[F.col("_row")[c].alias(c) for c in others]))

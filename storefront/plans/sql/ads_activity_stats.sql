@@ -3,8 +3,8 @@ with d as (select max(dt) as day from catalog_lines),
 rules as (
     with d as (select max(dt) as day from catalog_lines),
     snap as (select tbl, string_split(line, chr(9)) as f from catalog_lines, d where dt = d.day),
-    r as (select nullif(f[1], '') as id, arg_min(f, f) as f from snap where tbl = 'activity_rule' and nullif(f[1], '') is not null group by 1),
-    a as (select nullif(f[1], '') as id, arg_min(f, f) as f from snap where tbl = 'activity_info' group by 1),
+    r as (select nullif(f[1], '') as id, arg_min(f, (-len(list_filter(f[1:8], lambda x: x <> '')), f)) as f from snap where tbl = 'activity_rule' and nullif(f[1], '') is not null group by 1),
+    a as (select nullif(f[1], '') as id, arg_min(f, (-len(list_filter([f[2], f[4], f[5], f[6], f[7]], lambda x: x <> '')), f[2], f[4], f[5], f[6], f[7])) as f from snap where tbl = 'activity_info' group by 1),
     dic as (select nullif(f[4], '') as parent, nullif(f[2], '') as code, min(nullif(f[3], '')) as name from snap where tbl = 'base_dic' group by 1, 2),
     t as (
       select r.id, r.f, try_cast(nullif(r.f[4], '') as decimal(16,2)) as ca, try_cast(nullif(r.f[5], '') as bigint) as cn,

@@ -60,10 +60,14 @@ p1 as (
     ),
     prov as (
         with d as (select max(dt) as day from catalog_lines),
-        prov as (
+        province_lines as (
           select string_split(line, chr(9)) as f from catalog_lines, d
           where tbl = 'base_province' and dt = d.day
         ),
+        prov as (
+          select arg_min(f, (-len(list_filter(f[1:6], lambda x: x <> '')), f)) as f from province_lines
+          where nullif(f[1], '') is not null group by nullif(f[1], '')
+        ),
         reg as (
           select nullif(string_split(line, chr(9))[1], '') as id,
                  nullif(string_split(line, chr(9))[2], '') as region_name
@@ -148,10 +152,14 @@ pn as (
         ),
         prov as (
             with d as (select max(dt) as day from catalog_lines),
-            prov as (
+            province_lines as (
               select string_split(line, chr(9)) as f from catalog_lines, d
               where tbl = 'base_province' and dt = d.day
             ),
+            prov as (
+              select arg_min(f, (-len(list_filter(f[1:6], lambda x: x <> '')), f)) as f from province_lines
+              where nullif(f[1], '') is not null group by nullif(f[1], '')
+            ),
             reg as (
               select nullif(string_split(line, chr(9))[1], '') as id,
                      nullif(string_split(line, chr(9))[2], '') as region_name

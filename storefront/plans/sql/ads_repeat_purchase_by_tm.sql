@@ -64,11 +64,11 @@ nd as (
             with d as (select max(dt) as day from catalog_lines),
             snap as (select tbl, string_split(line, chr(9)) as f from catalog_lines, d where dt = d.day),
             sku as (
-              select nullif(f[1], '') as id, arg_min(f, f) as f from snap where tbl = 'sku_info' and nullif(f[1], '') is not null group by 1
+              select nullif(f[1], '') as id, arg_min(f, (-len(list_filter(f[1:11], lambda x: x <> '')), f)) as f from snap where tbl = 'sku_info' and nullif(f[1], '') is not null group by 1
             ),
             spu as (select nullif(f[1], '') as id, min(nullif(f[2], '')) as spu_name from snap where tbl = 'spu_info' group by 1),
-            c3 as (select nullif(f[1], '') as id, min((nullif(f[2], ''), nullif(f[3], ''))) as v from snap where tbl = 'base_category3' group by 1),
-            c2 as (select nullif(f[1], '') as id, min((nullif(f[2], ''), nullif(f[3], ''))) as v from snap where tbl = 'base_category2' group by 1),
+            c3 as (select nullif(f[1], '') as id, arg_min((nullif(f[2], ''), nullif(f[3], '')), (-len(list_filter(f[2:3], lambda x: x <> '')), nullif(f[2], ''), nullif(f[3], ''))) as v from snap where tbl = 'base_category3' group by 1),
+            c2 as (select nullif(f[1], '') as id, arg_min((nullif(f[2], ''), nullif(f[3], '')), (-len(list_filter(f[2:3], lambda x: x <> '')), nullif(f[2], ''), nullif(f[3], ''))) as v from snap where tbl = 'base_category2' group by 1),
             c1 as (select nullif(f[1], '') as id, min(nullif(f[2], '')) as name from snap where tbl = 'base_category1' group by 1),
             tm as (select nullif(f[1], '') as id, min(nullif(f[2], '')) as tm_name from snap where tbl = 'base_trademark' group by 1),
             attrs as (

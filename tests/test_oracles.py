@@ -40,3 +40,20 @@ def test_session_models_on_larger_tables(spark, data_dir, name):
     want = rows_of_duckdb(duckdb_views(root), STATEMENTS[name])
     only_spark, only_duck = diff(got, want)
     assert not only_spark and not only_duck, (only_spark, only_duck)
+
+
+ODD_CHECKED = ["dim_province_full", "dim_sku_full", "dim_coupon_full", "dim_activity_full",
+               "dim_user_zip", "dwd_traffic_page_view_inc", "dwd_trade_order_detail_inc",
+               "dwd_trade_refund_pay_suc_inc", "dws_user_user_login_td", "ads_order_by_province",
+               "ads_trade_stats_by_cate"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKED)
+def test_models_on_odd_rows(spark, data_dir, name):
+    # The odd tables repeat rows and keys (one copy of a snapshot line is
+    # truncated) and hold NULLs where the others do not.
+    root = f"{data_dir}/odd"
+    got = rows_of_spark(getattr(models, name)(spark, root))
+    want = rows_of_duckdb(duckdb_views(root), STATEMENTS[name])
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (only_spark, only_duck)
