@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,36 @@ def test_raw_day_counts_match_the_feeds(spark, sf_small, work):
     assert len([k for k in counts if k.endswith("_full")]) == 15
     again = {r["raw_table"]: r["row_count"] for r in jobs.land_raw_day(spark, sf_small, work, "2026-06-04").collect()}
     assert again == counts
+
+
+def test_change_stream_stopped_after_one_batch_resumes_to_the_same_rows(spark, work):
+    tune(spark)
+    src = os.path.join(work, "changes")
+    schema = ("database string, tbl string, type string, ts long, data string, "
+              "old map<string,string>")
+    # Envelopes made up for the test, spread over three input files.
+    for i in range(3):
+        rows = [("shopdb", "order_info", "insert", 1706544000 + 10 * i + k, f'{{"id":{i}{k}}}', None)
+                for k in range(3)]
+        spark.createDataFrame(rows, schema).write.parquet(os.path.join(src, f"b{i}"))
+    stopped, ckpt = os.path.join(work, "stopped"), os.path.join(work, "ckpt1")
+    envelopes = landing.file_topic(spark, os.path.join(src, "*"), landing.CHANGE_ENVELOPE_SCHEMA, max_files=1)
+    first = (landing.routed_changes(envelopes).writeStream.format("parquet")
+             .option("path", stopped).option("checkpointLocation", ckpt)
+             .partitionBy("tbl", "dt").trigger(processingTime="1 second").start())
+    deadline = time.time() + 60
+    while not [p for p in first.recentProgress if p["numInputRows"] > 0] and time.time() < deadline:
+        time.sleep(0.2)
+    first.stop()
+    partial = landing.read_landed(spark, stopped, landing.LANDED_CHANGE_SCHEMA).count()
+    landing.land_change_stream(spark, os.path.join(src, "*"), stopped, ckpt).awaitTermination()
+    whole, ckpt2 = os.path.join(work, "whole"), os.path.join(work, "ckpt2")
+    landing.land_change_stream(spark, os.path.join(src, "*"), whole, ckpt2).awaitTermination()
+
+    def rows(path):
+        return sorted((r["ts"], r["data"]) for r in
+                      landing.read_landed(spark, path, landing.LANDED_CHANGE_SCHEMA).collect())
+
+    assert 0 < partial
+    assert rows(stopped) == rows(whole)
+    assert len(rows(whole)) == 9
