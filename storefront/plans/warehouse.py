@@ -45,6 +45,12 @@ class Warehouse:
         self.lookback_days = lookback_days
         # To-date login tables of earlier days already stored by a load.
         self.stored_login_td: dict[str, DataFrame] = {}
+        # Inputs read once per warehouse: every model reading the same raw
+        # table, change table or snapshot shares one DataFrame (and Spark can
+        # reuse the exchange built on it).
+        self._raw: dict[str, DataFrame] = {}
+        self._changes: dict[str, DataFrame] = {}
+        self._snapshots: dict[tuple[str, str], DataFrame] = {}
         self.slice_ms = slice_ms
         self.inventory = snapshot_inventory(self.raw("catalog_lines"))
         days = sorted({d for _, d in self.inventory})
@@ -77,7 +83,9 @@ class Warehouse:
     # ------------------------------------------------------------- inputs
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        if name not in self._raw:
+            self._raw[name] = read_raw(self.spark, self.root, name)
+        return self._raw[name]
 
     def snapshot(self, table: str, day: str | None = None) -> DataFrame:
         """Typed catalog snapshot of ``table`` on ``day`` (default: the business date).
@@ -86,15 +94,19 @@ class Warehouse:
         broadcasting without a job of their own.
         """
         day = day or self.day
-        df = catalog_snapshot(self.raw("catalog_lines"), table, day)
-        return with_row_bound(df, self.inventory.get((table, day), 0))
+        if (table, day) not in self._snapshots:
+            df = catalog_snapshot(self.raw("catalog_lines"), table, day)
+            self._snapshots[(table, day)] = with_row_bound(df, self.inventory.get((table, day), 0))
+        return self._snapshots[(table, day)]
 
     def cart_snapshot(self, day: str | None = None) -> DataFrame:
         return cart_snapshot(self.raw("cart_lines"), day or self.day)
 
     def changes(self, table: str) -> DataFrame:
         """Distinct change envelopes of ``table`` with typed row images."""
-        return table_changes(self.raw("db_changes"), table, self.zone)
+        if table not in self._changes:
+            self._changes[table] = table_changes(self.raw("db_changes"), table, self.zone)
+        return self._changes[table]
 
     @cached_property
     def dictionary(self) -> DataFrame:
