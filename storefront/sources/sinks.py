@@ -35,21 +35,31 @@ def overwrite_partition(df: DataFrame, root: str, table: str, day: str, column:
     df.drop(column).write.mode("overwrite").parquet(path)
 
 
+# Largest number of rows written to one file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def overwrite_dynamic(df: DataFrame, root: str, table: str, column: str = "dt",
                       by: list[str] | None = None) -> None:
     """Write rows to the partitions named by their own ``column`` value.
 
     Partitions present in ``df`` are replaced; all others survive.  Rows are
-    first gathered by partition value so each partition gets few files.
+    rebalanced by partition value so each partition gets few files, while
+    adaptive execution splits a partition value that holds too many rows
+    over several tasks (a plain repartition by day would send a whole day to
+    one task).
     """
     cols = by or [column]
-    (df.repartition(*[F.col(c) for c in cols])
+    (df.hint("rebalance", *cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*cols).parquet(table_path(root, table)))
 
 
 def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a partitioned warehouse table; partition columns stay strings."""
+    # Day keys such as '2026-06-04' must not be re-typed as dates on read.
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     reader = spark.read.option("basePath", table_path(root, table))
     if schema is not None:
         reader = reader.schema(schema)
