@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 # Texts are encoded in parts of about this size, which bounds a task's memory.
-PART_BYTES = 12_000_000
+PART_BYTES = 5_000_000
 
 
 def _byte_alphabet() -> dict[str, int]:

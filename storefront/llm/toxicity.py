@@ -57,15 +57,19 @@ def _signs(distinct: pa.Array) -> list[pa.Array]:
 def _signs_of(text):
     @F.arrow_udf("array<string>")
     def signs(texts: pa.Array) -> pa.Array:
-        out = []
+        out = [pa.array([], pa.list_(pa.string()))]
         for _, some in parts(texts):
             at, code, distinct = words(some)
-            lists = [x.to_pylist() for x in _signs(distinct)]
-            cuts = np.searchsorted(at, np.arange(len(some) + 1))
-            for lo, hi in zip(cuts[:-1], cuts[1:]):
-                mine = np.unique(code[lo:hi])
-                out.append(list({names[i] for names in lists for i in mine}))
-        return pa.array(out, pa.list_(pa.string()))
+            names, pairs, known = [], [], 0
+            for sign in map(pc.dictionary_encode, _signs(distinct)):
+                number = sign.indices.to_numpy(zero_copy_only=False)[code] + known if len(distinct) else code
+                pairs.append(at << 32 | number)
+                names.append(sign.dictionary)
+                known += len(sign.dictionary)
+            mine, number = np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
+            cuts = np.searchsorted(mine, np.arange(len(some) + 1)).astype(np.int32)
+            out.append(pa.ListArray.from_arrays(pa.array(cuts), pa.concat_arrays(names).take(pa.array(number)).cast(pa.string())))
+        return pa.concat_arrays(out)
     return signs(text)
 
 
@@ -105,7 +109,7 @@ def linear_classifier(votes: np.ndarray, chance: np.ndarray, start: np.ndarray,
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, lexicon: tuple[str, ...] = INSULTS, sample: int = 20_000,
-                   support: int = 2, candidates: int = 5_000) -> ToxicityModel:
+                   support: int = 2, candidates: int = 2_000) -> ToxicityModel:
     """Fit on at most ``sample`` of the rows of ``labels`` (doc_id, toxic), drawn by hash, and their ``documents``.
 
     Besides the ``lexicon``, signs become voters that at least ``support`` toxic and few clean documents show,

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART_BYTES = 12_000_000
+PART_BYTES = 3_000_000
 
 
 def parts(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
