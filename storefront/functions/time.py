@@ -17,11 +17,17 @@ DEFAULT_ZONE = "GMT+8"
 OPEN_END = "9999-12-31"
 
 
+# First and last second of the years 1 to 9999.
+EPOCH_SECONDS = (-62135596800, 253402300799)
+
+
 def _instant(epoch: Column, unit: str) -> Column:
+    """The instant of an epoch; NULL outside the years 1 to 9999."""
+    first, last = EPOCH_SECONDS
     if unit == "ms":
-        return F.timestamp_millis(epoch)
+        return F.when(epoch.between(first * 1000, last * 1000), F.timestamp_millis(epoch))
     if unit == "s":
-        return F.timestamp_seconds(epoch)
+        return F.when(epoch.between(first, last), F.timestamp_seconds(epoch))
     raise ValueError(f"unit must be 'ms' or 's', not {unit!r}")
 
 

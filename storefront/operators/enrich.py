@@ -7,39 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (in rows) that is shipped whole to every task.  Larger
-# tables are joined by shuffling both sides on the key.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
-    """Record a known upper bound on the rows of ``df`` (for broadcast decisions)."""
-    df._storefront_row_bound = rows
-    return df
-
-
-def row_bound(df: DataFrame) -> int | None:
-    """The bound recorded by :func:`with_row_bound`, if any."""
-    return getattr(df, "_storefront_row_bound", None)
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None = None,
-                       max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    ``rows`` is a known upper bound on the row count (for example the row
-    count of the snapshot a lookup table was filtered or grouped from); when
-    neither it nor a recorded bound is known the table is counted (one small
-    job).  Beyond the bound the table is returned unmarked and Spark picks a
-    shuffle join, or adaptive execution a broadcast if the runtime size turns
-    out small.
-    """
-    if rows is None:
-        rows = row_bound(df)
-    if rows is None:
-        rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
-
 
 def completeness(cols: Sequence[Column]) -> Column:
     """Number of non-NULL values among ``cols`` (higher means a more complete row)."""
@@ -49,37 +16,32 @@ def completeness(cols: Sequence[Column]) -> Column:
     return total
 
 
-def decode(df: DataFrame, dictionary: DataFrame, code: str, parent: str, name: str,
-           rows: int | None = None) -> DataFrame:
+def decode(df: DataFrame, dictionary: DataFrame, code: str, parent: str, name: str) -> DataFrame:
     """Add ``name``, the dictionary name of ``code`` within group ``parent``.
 
     A code whose dictionary entry has another parent decodes to NULL.
     """
-    rows = rows if rows is not None else row_bound(dictionary)
     group = (dictionary.where(F.col("parent_code") == parent)
              .groupBy(F.col("dic_code").alias(f"_{name}_code"))
              .agg(F.min("dic_name").alias(name)))
-    group = broadcast_if_small(group, rows)
     return (df.join(group, df[code] == group[f"_{name}_code"], "left")
             .drop(f"_{name}_code"))
 
 
 def lookup(df: DataFrame, table: DataFrame, left_key: str, right_key: str,
-           columns: dict[str, str], rows: int | None = None) -> DataFrame:
+           columns: dict[str, str]) -> DataFrame:
     """Left join adding ``columns`` ({source: alias}) of ``table`` matched on a key.
 
     The lookup table is reduced to one row per key first (when a key
     repeats, the row with the most non-NULL values, then the least), so the
     join can never multiply fact rows.
     """
-    rows = rows if rows is not None else row_bound(table)
     values = [F.col(src) for src in columns]
     picked = F.min(F.struct((-completeness(values)).alias("_q"),
                             *[F.col(src).alias(dst) for src, dst in columns.items()]))
     right = (table.where(F.col(right_key).isNotNull())
              .groupBy(F.col(right_key).alias("_lk")).agg(picked.alias("_v"))
              .select("_lk", *[F.col("_v")[dst].alias(dst) for dst in columns.values()]))
-    right = broadcast_if_small(right, rows)
     return df.join(right, df[left_key] == right["_lk"], "left").drop("_lk")
 
 

@@ -53,15 +53,9 @@ def with_province(df: DataFrame, provinces: DataFrame, area: str = "_area") -> D
     return lookup(df, provinces, area, "area_code", {"id": "province_id"}).drop(area)
 
 
-def page_views(records: DataFrame, provinces: DataFrame, zone: str = DEFAULT_ZONE,
-               slice_ms: int = SLICE_MS) -> DataFrame:
-    """One row per page view with device, province, local time, dwell time and session.
-
-    Sessions are built per device and local day: a view without a previous
-    page opens one, keyed ``<device>-<ts>``, and later views of that device
-    and day carry the latest opening's key; views before any opening get NULL.
-    """
-    views = records.where(F.col("page").isNotNull() & F.col("ts").isNotNull()).select(
+def viewed_pages(records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """One row per page view with device, area code, local time and dwell time."""
+    return records.where(F.col("page").isNotNull() & F.col("ts").isNotNull()).select(
         *_device(),
         F.col("common")["ar"].alias("_area"),
         F.col("page")["page_id"].alias("page_id"),
@@ -74,7 +68,17 @@ def page_views(records: DataFrame, provinces: DataFrame, zone: str = DEFAULT_ZON
         F.col("ts"),
         F.col("page")["during_time"].try_cast("bigint").alias("during_time"),
     )
-    views = with_province(views, provinces)
+
+
+def page_views(records: DataFrame, provinces: DataFrame, zone: str = DEFAULT_ZONE,
+               slice_ms: int = SLICE_MS) -> DataFrame:
+    """One row per page view with device, province, local time, dwell time and session.
+
+    Sessions are built per device and local day: a view without a previous
+    page opens one, keyed ``<device>-<ts>``, and later views of that device
+    and day carry the latest opening's key; views before any opening get NULL.
+    """
+    views = with_province(viewed_pages(records, zone), provinces)
     views = sessionize(views, ["mid_id", "date_id"], "ts", "page_id",
                        opens=F.col("last_page_id").isNull(),
                        session_key=F.concat(F.col("mid_id"), F.lit("-"), F.col("ts").cast("string")),
@@ -277,7 +281,7 @@ def cancelled_lines(orders: DataFrame, lines: DataFrame, bootstrap_day: str, day
     own day or ``lookback_days`` before; older lines are not matched.
     """
     events = (state_events(orders, "order_status", ORDER_CANCELLED)
-              .where((F.col("ts_day") >= bootstrap_day) & (F.col("ts_day") <= day))
+              .where(F.col("is_bootstrap") | F.col("ts_day").between(bootstrap_day, day))
               .select(F.col("id").alias("_order"), F.col("user_id").alias("_user"),
                       F.col("province_id").alias("_province"),
                       F.col("operate_time").alias("cancel_time"), "is_bootstrap",
@@ -297,7 +301,7 @@ def paid_lines(payments: DataFrame, lines: DataFrame, dictionary: DataFrame, day
                lookback_days: int = 1) -> DataFrame:
     """One row per (order line, successful payment), timed by the payment callback."""
     events = (state_events(payments, "payment_status", PAYMENT_SUCCEEDED)
-              .where(F.col("ts_day") <= day)
+              .where(F.col("is_bootstrap") | (F.col("ts_day") <= day))
               .select(F.col("order_id").alias("_order"), F.col("user_id").alias("_user"),
                       "payment_type", "callback_time", "is_bootstrap",
                       F.col("ts_day").alias("_event_day")))

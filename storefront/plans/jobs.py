@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 from storefront.functions.time import DEFAULT_ZONE, day_of_epoch, epoch_day_start, shift_day
 from storefront.operators.cdc import bootstrap_envelopes, envelopes_between
-from storefront.operators.enrich import row_bound, with_row_bound
 from storefront.operators.history import accumulate_to_date, scd2_merge
 from storefront.operators.quality import check_value_range
 from storefront.plans import warehouse as wh
+from storefront.plans.summaries import SKU_NAME_COLUMNS, named_skus
 from storefront.schemas import (
     BOOTSTRAP_INSERT,
     CHANGE_FIELDS,
@@ -90,7 +90,10 @@ def parse_snapshots(catalog_lines: DataFrame, cart_lines: DataFrame, out_root: s
         lines = lines.where(F.col("dt") == day)
     def write(table: str) -> None:
         typed = parse_lines(lines.where(F.col("tbl") == table), table)
-        sinks.overwrite_dynamic(typed, out_root, f"ods_{table}_full")
+        if day is None:
+            sinks.overwrite_dynamic(typed, out_root, f"ods_{table}_full")
+        else:
+            sinks.overwrite_partition(typed.drop("dt"), out_root, f"ods_{table}_full", day)
 
     _in_parallel(write, list(SNAPSHOT_FIELDS))
     return [f"ods_{table}_full" for table in SNAPSHOT_FIELDS]
@@ -174,7 +177,7 @@ def land_raw_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
                .select("tbl", "type", "ts", "data", "old", "dt"))
     staged = os.path.join(out_root, "_staging", f"changes-{day}")
     changes.write.mode("overwrite").partitionBy("tbl").parquet(staged)
-    landed = spark.read.option("basePath", staged).parquet(staged)
+    landed = spark.read.schema(changes.schema).option("basePath", staged).parquet(staged)
     present = [r["tbl"] for r in landed.select("tbl").distinct().collect()]
     _in_parallel(lambda table: sinks.overwrite_partition(landed.where(F.col("tbl") == table).drop("tbl"),
                                                          out_root, f"ods_{table}_inc", day), present)
@@ -316,7 +319,7 @@ def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str,
         back = sinks.read_partition(spark, out_root, name, w.day).drop("dt")
     elif name.startswith("dwd_"):
         if mode == "history":
-            sinks.overwrite_dynamic(df.withColumn("dt", F.col("date_id")), out_root, name)
+            sinks.overwrite_dynamic(df.where(F.col("date_id") <= w.day).withColumn("dt", F.col("date_id")), out_root, name)
         else:
             sinks.overwrite_partition(df.where(F.col("date_id") == w.day).withColumn("dt", F.col("date_id")),
                                       out_root, name, w.day)
@@ -324,10 +327,13 @@ def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str,
         back = stored.drop("date_id").withColumnRenamed("dt", "date_id").select(*df.columns)
     elif name in DAILY_SUMMARIES:
         if mode == "history":
-            sinks.overwrite_dynamic(df, out_root, name)
+            sinks.overwrite_dynamic(df.where(F.col("dt") <= w.day), out_root, name)
         else:
             sinks.overwrite_partition(df.where(F.col("dt") == w.day), out_root, name, w.day)
-        back = sinks.read_table(spark, out_root, name).select(*df.columns)
+        back = sinks.read_table(spark, out_root, name).select(*df.columns).where(F.col("dt") <= w.day)
+        if "sku_name" in df.columns:
+            # Stored days keep the names of their own time; one load reports under one name.
+            back = named_skus(back.drop(*SKU_NAME_COLUMNS), w.dim_sku_full).select(*df.columns)
     elif name.startswith("ads_"):
         sinks.replace_report_day(df, out_root, name, w.day)
         back = sinks.read_partition(spark, out_root, name, w.day).select(*df.columns)
@@ -335,11 +341,8 @@ def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str,
         sinks.overwrite_partition(df, out_root, name, w.day)
         back = sinks.read_partition(spark, out_root, name, w.day).select(*df.columns)
     else:
-        bound = row_bound(df)
         sinks.overwrite_partition(df.withColumn("dt", F.lit(w.day)), out_root, name, w.day)
         back = sinks.read_partition(spark, out_root, name, w.day).select(*df.columns)
-        if bound is not None:
-            with_row_bound(back, bound)
     w.__dict__[name] = back
 
 
@@ -402,8 +405,9 @@ def advance_user_zip(spark: SparkSession, w: wh.Warehouse, out_root: str, stagin
     """Merge day ``w.day``'s user changes into the stored history of the day before."""
     history = sinks.read_table(spark, out_root, "dim_user_zip").drop("dt")
     history = history.where(F.col("start_date") < w.day)
+    # An earlier run of this day closed versions on the day before it.
     reopened = history.withColumn(
-        "end_date", F.when(F.col("end_date") >= w.day, F.lit("9999-12-31")).otherwise(F.col("end_date")))
+        "end_date", F.when(F.col("end_date") >= shift_day(w.day, -1), F.lit("9999-12-31")).otherwise(F.col("end_date")))
     today = (user_changes_per_day(w.changes("user_info"), w.bootstrap_day, w.day)
              .where(F.col("version_day") == w.day).select(*USER_COLUMNS))
     merged = scd2_merge(reopened, today, "id", w.day)

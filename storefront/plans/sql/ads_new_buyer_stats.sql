@@ -148,8 +148,7 @@ p as (
                f.split_activity_amount, f.split_coupon_amount, f.split_total_amount as split_payment_amount
         from ev join fact f on f.order_id = ev.order_id
         left join dic11 on dic11.code = ev.payment_type, d
-        where ev.ev_day <= d.day
-          and (ev.boot or (f.line_day <= ev.ev_day
+        where (ev.boot or (ev.ev_day <= d.day and f.line_day <= ev.ev_day
                            and f.line_day >= strftime(cast(ev.ev_day as date) - interval 1 day, '%Y-%m-%d')))
     )
     select user_id, date_id as dt, count(distinct order_id) as payment_count_1d, sum(sku_num) as payment_num_1d,

@@ -39,6 +39,11 @@ def _four_amounts(suffix: str) -> list[Column]:
     ]
 
 
+def named_skus(df: DataFrame, skus: DataFrame) -> DataFrame:
+    """Add the product, category and brand names of each row's SKU."""
+    return lookup(df, skus, "sku_id", "id", SKU_NAMES)
+
+
 def _upto(df: DataFrame, day: str, col: str = "date_id") -> DataFrame:
     return df.where(F.col(col) <= day)
 

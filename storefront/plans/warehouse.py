@@ -22,8 +22,7 @@ from storefront.plans import summaries as sums
 from storefront.session import fresh_dir, tune
 from storefront.sources.changes import table_changes
 from storefront.sources.logs import distinct_records
-from storefront.operators.enrich import row_bound, with_row_bound
-from storefront.sources.raw import read_raw, snapshot_inventory
+from storefront.sources.raw import read_raw, snapshot_days
 from storefront.sources.snapshots import cart_snapshot, catalog_snapshot
 
 
@@ -52,12 +51,10 @@ class Warehouse:
         self._changes: dict[str, DataFrame] = {}
         self._snapshots: dict[tuple[str, str], DataFrame] = {}
         self.slice_ms = slice_ms
-        self.inventory = snapshot_inventory(self.raw("catalog_lines"))
-        days = sorted({d for _, d in self.inventory})
-        if not days and (day is None or bootstrap_day is None):
-            raise ValueError("the catalog snapshot feed is empty")
-        self.day = day or days[-1]
-        self.bootstrap_day = bootstrap_day or days[0]
+        if day is None or bootstrap_day is None:
+            first, last = snapshot_days(self.raw("catalog_lines"))
+        self.day = day or last
+        self.bootstrap_day = bootstrap_day or first
 
     def materialize(self, *names: str, folder: str | None = None) -> None:
         """Compute the named models once into Parquet tables and read them back.
@@ -72,13 +69,9 @@ class Warehouse:
         folder = folder or fresh_dir(self.spark, "materialized")
         for name in names:
             df = getattr(self, name)
-            bound = row_bound(df)
             path = os.path.join(folder, name)
             df.write.mode("overwrite").parquet(path)
-            saved = self.spark.read.parquet(path)
-            if bound is not None:
-                with_row_bound(saved, bound)
-            self.__dict__[name] = saved
+            self.__dict__[name] = self.spark.read.parquet(path)
 
     # ------------------------------------------------------------- inputs
 
@@ -88,15 +81,10 @@ class Warehouse:
         return self._raw[name]
 
     def snapshot(self, table: str, day: str | None = None) -> DataFrame:
-        """Typed catalog snapshot of ``table`` on ``day`` (default: the business date).
-
-        Carries its row count as a bound, so lookups against it decide on
-        broadcasting without a job of their own.
-        """
+        """Typed catalog snapshot of ``table`` on ``day`` (default: the business date)."""
         day = day or self.day
         if (table, day) not in self._snapshots:
-            df = catalog_snapshot(self.raw("catalog_lines"), table, day)
-            self._snapshots[(table, day)] = with_row_bound(df, self.inventory.get((table, day), 0))
+            self._snapshots[(table, day)] = catalog_snapshot(self.raw("catalog_lines"), table, day)
         return self._snapshots[(table, day)]
 
     def cart_snapshot(self, day: str | None = None) -> DataFrame:
@@ -134,10 +122,9 @@ class Warehouse:
     @cached_property
     def dim_sku_full(self) -> DataFrame:
         s = self.snapshot
-        df = dims.sku_full(s("sku_info"), s("spu_info"), s("base_category3"), s("base_category2"),
+        return dims.sku_full(s("sku_info"), s("spu_info"), s("base_category3"), s("base_category2"),
                            s("base_category1"), s("base_trademark"), s("sku_attr_value"),
                            s("sku_sale_attr_value"))
-        return with_row_bound(df, self.inventory.get(("sku_info", self.day), 0))
 
     @cached_property
     def dim_coupon_full(self) -> DataFrame:
@@ -150,8 +137,7 @@ class Warehouse:
 
     @cached_property
     def dim_province_full(self) -> DataFrame:
-        df = dims.province_full(self.snapshot("base_province"), self.snapshot("base_region"))
-        return with_row_bound(df, self.inventory.get(("base_province", self.day), 0))
+        return dims.province_full(self.snapshot("base_province"), self.snapshot("base_region"))
 
     def dim_user_zip_as_of(self, day: str) -> DataFrame:
         return dims.user_zip(self.changes("user_info"), self.bootstrap_day, day)
@@ -308,7 +294,8 @@ class Warehouse:
 
     @cached_property
     def dws_traffic_page_visitor_page_view_1d(self) -> DataFrame:
-        return sums.page_visitor_1d(self.dwd_traffic_page_view_inc)
+        stored = self.__dict__.get("dwd_traffic_page_view_inc")
+        return sums.page_visitor_1d(stored or facts.viewed_pages(self.records, self.zone))
 
     @cached_property
     def recent_session_page_view_1d(self) -> DataFrame:
@@ -316,7 +303,9 @@ class Warehouse:
 
     @cached_property
     def recent_page_visitor_page_view_1d(self) -> DataFrame:
-        return sums.page_visitor_1d(self.recent_page_views)
+        first = shift_day(self.day, -29)
+        views = facts.viewed_pages(self.records_between(first, self.day), self.zone)
+        return sums.page_visitor_1d(views.where(F.col("date_id").between(first, self.day)))
 
     @cached_property
     def dws_trade_user_sku_order_nd(self) -> DataFrame:

@@ -15,25 +15,30 @@ def distinct_records(app_log: DataFrame) -> DataFrame:
     return app_log.dropDuplicates()
 
 
+# Closes the array that a text is wrapped in; what follows the first value would shift it.
+END_MARK = "end of the record"
+
+
 def parsed_json(text: Column) -> Column:
-    """The text parsed as a variant; NULL for empty, truncated or non-JSON text
-    and for objects with a duplicated key."""
-    return F.try_parse_json(text)
+    """The text parsed as a variant array of its value and an end mark; NULL if it doesn't parse.
+
+    Text after the value, such as a second object, leaves the mark out of place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
 
 
 def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when the whole text is one JSON object without duplicated keys.
 
     Empty, truncated and non-JSON text, bare scalars, arrays and objects
-    followed by trailing text are all rejected.  Pass ``parsed`` (from
-    :func:`parsed_json`, computed once in an earlier projection) to avoid
-    parsing the text again.
+    followed by other text are all rejected; white space around the object is
+    allowed.  Pass ``parsed`` (from :func:`parsed_json`, computed once in an
+    earlier projection) to avoid parsing the text again.
     """
     parsed = parsed_json(text) if parsed is None else parsed
-    trimmed = F.trim(text)
-    return (parsed.isNotNull()
-            & trimmed.startswith("{") & trimmed.endswith("}")
-            & F.schema_of_variant(parsed).startswith("OBJECT"))
+    value = F.try_variant_get(parsed, "$[0]", "variant")
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT")
+                      & (F.try_variant_get(parsed, "$[1]", "string") == END_MARK), F.lit(False))
 
 
 def event_day(text: Column, zone: str = DEFAULT_ZONE, unit: str = "ms",
@@ -43,7 +48,7 @@ def event_day(text: Column, zone: str = DEFAULT_ZONE, unit: str = "ms",
     Missing, NULL or non-integer values give ``'unknown'``.
     """
     parsed = parsed_json(text) if parsed is None else parsed
-    value = F.try_variant_get(parsed, f"$.{field}", "variant")
+    value = F.try_variant_get(parsed, f"$[0].{field}", "variant")
     integral = F.schema_of_variant(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     epoch = F.when(integral, F.try_variant_get(value, "$", "bigint"))
     return F.coalesce(day_of_epoch(epoch, unit, zone), F.lit(UNKNOWN_DAY))

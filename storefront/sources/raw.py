@@ -33,9 +33,3 @@ def snapshot_days(catalog_lines: DataFrame) -> tuple[str, str]:
     if row is None or row["last"] is None:
         raise ValueError("the catalog snapshot feed is empty")
     return row["first"], row["last"]
-
-
-def snapshot_inventory(catalog_lines: DataFrame) -> dict[tuple[str, str], int]:
-    """Row count of every (catalog table, day) snapshot, in one small aggregate."""
-    return {(r["tbl"], r["dt"]): r["n"] for r in
-            catalog_lines.groupBy("tbl", "dt").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -66,3 +66,15 @@ def test_benefit_rule_texts(spark):
         (None, "save 15.00"),
         (None, None),
     ]
+
+
+def test_rates_and_means_lose_no_digit_before_rounding(spark):
+    row = spark.createDataFrame([(1449997, 10000000, 2999999999, 1000000000)], "a long, b long, c long, d long").select(
+        rate(F.col("a"), F.col("b")), rate(-F.col("a"), F.col("b")), rate(F.lit(29), F.lit(200)), rate(F.col("a"), F.lit(0)),
+        truncated_mean(F.col("c"), F.col("d"))).first()
+    assert [None if x is None else float(x) for x in row] == [0.14, -0.14, 0.15, None, 2.0]
+
+
+def test_epochs_out_of_range_have_no_day(spark):
+    row = spark.range(1).select(day_of_epoch(F.lit(1780000000000000000)), day_of_epoch(F.lit(0))).first()
+    assert tuple(row) == (None, "1970-01-01")

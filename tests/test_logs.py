@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from storefront.session import tune
-from storefront.sources.logs import event_day, is_json_object
+from storefront.sources.logs import event_day, is_json_object, stamped_records
 
 # Lines made up for the test: valid records, and broken ones of each kind.
 LINES = [
@@ -59,3 +59,10 @@ def test_validity_matches_python_on_the_log_topic(spark, sf_small):
     want = {(r["kafka_partition"], r["kafka_offset"]) for r in
             lines.select("kafka_partition", "kafka_offset", "value").collect() if _python_valid(r["value"])}
     assert got == want
+
+
+def test_one_object_per_line_with_any_white_space_around(spark):
+    # Lines made up for the test.
+    lines = ['{"ts":1706543999999}{"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1}] {"ts":2}', '\t{"ts":1706543999999}\n', '{"ts":1780000000000000000}']
+    rows = stamped_records(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
+    assert {(r["value"], r["dt"]) for r in rows} == {(lines[3], "2024-01-29"), (lines[4], "unknown")}
