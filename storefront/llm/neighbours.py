@@ -73,7 +73,8 @@ def nearest_neighbours(rows: DataFrame, k: int = 20, curves: int = 12, dimension
     if not length:
         return rows.selectExpr("vec_id query_id", "1 rank", "vec_id", "0D score")
     items, queries = distinct_vectors(rows.where(F.size("vector") == length), k)
-    bits = 60 // dimensions
+    dimensions = min(dimensions, length)
+    bits = min(60 // dimensions, 30)
     rng = np.random.default_rng(seed)
     # With one more coordinate that evens out the norms, the largest inner product is the nearest point.
     axes = [np.linalg.qr(rng.normal(size=(length + 1, dimensions)))[0] for _ in range(curves)]
