@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from storefront.llm.staging import in_batches
 from storefront.llm.tokens import cut_pieces, documents_ids
 
 SCHEMA = ("rows int, length int, ids binary, segments array<int>, positions binary, "
@@ -100,7 +101,7 @@ def _matrices(ids: np.ndarray, offsets: np.ndarray, names: np.ndarray, length: i
 
 
 def packed_matrices(documents: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 2, pad_id: int = 0,
-                    id_type: str = "<u2", rows_each: int = 256, buffer_tokens: int = 4_000_000) -> DataFrame:
+                    id_type: str = "<u2", rows_each: int = 256, buffer_tokens: int = 2_000_000) -> DataFrame:
     """Token-id matrices of all ``documents`` (``doc_id``, ``text``); a null text counts as empty.
 
     One row holds up to ``rows_each`` sequences: ``ids`` (row-major, of ``id_type``), ``segments``
@@ -117,16 +118,14 @@ def packed_matrices(documents: DataFrame, tokenizer_path: str, length: int = 102
             return _matrices(ids, np.concatenate([[0], np.cumsum(sizes)]), names, length, pad_id, id_type, rows_each)
 
         for batch in batches:
-            for lo in range(0, batch.num_rows, 1000):
-                part = batch.slice(lo, 1000)
-                ids, offsets = documents_ids(part.column(1), tokenizer_path, end_id)
-                held.append((ids, np.diff(offsets), np.array(part.column(0).to_pylist(), object)))
-                if sum(len(x[0]) for x in held) >= buffer_tokens:
-                    yield flush()
+            ids, offsets = documents_ids(batch.column(1), tokenizer_path, end_id)
+            held.append((ids, np.diff(offsets), np.array(batch.column(0).to_pylist(), object)))
+            if sum(len(x[0]) for x in held) >= buffer_tokens:
+                yield flush()
         if held:
             yield flush()
 
-    return documents.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    return in_batches(documents).select("doc_id", "text").mapInArrow(run, SCHEMA)
 
 
 def unpack(row, id_type: str = "<u2") -> Iterator[tuple[int, int, np.ndarray]]:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.staging import in_batches
+
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
                    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -161,7 +163,7 @@ def learn_wrappers(pages: DataFrame, share: float = 0.5, least: int = 4) -> Data
         return pa.array(out, pa.struct([("tree", pa.string()), ("texts", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.int64())])))]))
 
     # Copies of a page say nothing about its template.
-    outlines = pages.select(_host("url").alias("host"), outline.asNondeterministic()("html").alias("o")).select("host", "o.*").distinct()
+    outlines = in_batches(pages).select(_host("url").alias("host"), outline.asNondeterministic()("html").alias("o")).select("host", "o.*").distinct()
     trees = outlines.groupBy("host", "tree").agg(F.count("*").alias("n"))
     models = trees.groupBy("host").agg(F.max_by("tree", F.struct("n", "tree")).alias("model"), F.sum("n").alias("pages"))
 

@@ -8,20 +8,24 @@ hang on one tokenisation.  A text's score is the product over its words.
 from __future__ import annotations
 
 import functools
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.staging import in_batches
 from storefront.llm.words import parts, words
 
 UNKNOWN = "und"
 LONGEST_PIECE, LONGEST_WORD = 6, 40
 # The least probability of a piece; a whole word of such pieces still is a normal double.
 FLOOR = 1e-7
+# Distinct words that a task holds at once; it then starts anew, which changes its speed only.
+HELD_WORDS = 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,7 +59,7 @@ class Pieces:
         """
         size = np.array([len(w) + 1 for w in names])
         order = np.argsort(size, kind="stable")
-        step = max(1, 200_000 // columns)
+        step = max(1, 40_000 // columns)
         for lo in range(0, len(order), step):
             mine = order[lo:lo + step]
             found = []
@@ -85,9 +89,8 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _short(distinct: pa.Array) -> tuple[list[str], np.ndarray]:
+def _short(names: list[str]) -> tuple[list[str], np.ndarray]:
     """Cut longer words into words of at most LONGEST_WORD letters; the second array names each one's origin."""
-    names = distinct.to_pylist()
     cut = [(w[i:i + LONGEST_WORD], at) for at, w in enumerate(names) for i in range(0, len(w), LONGEST_WORD)]
     return [w for w, _ in cut], np.array([at for _, at in cut], np.int64)
 
@@ -119,15 +122,27 @@ class LanguageModel:
     path: str
     languages: list[str]
     table: np.ndarray
+    known: dict[str, int] = field(default_factory=dict)
+    scored: list[np.ndarray] = field(default_factory=list)
+
+    def _words(self, names: list[str]) -> np.ndarray:
+        """Log-probability of each word by language; words seen before are looked up."""
+        new = [w for w in names if w not in self.known]
+        if len(self.known) + len(new) > HELD_WORDS:
+            self.known, self.scored, new = {}, [], names
+        cut, origin = _short(new)
+        scores = np.zeros((len(new), len(self.languages)))
+        for mine, size, found in pieces_of(self.path).charts(cut, 4 + len(self.languages)):
+            logs = np.log(_forward(found, self.table)[size, np.arange(len(mine))])
+            np.add.at(scores, origin[mine], logs)
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.scored = [np.concatenate([*self.scored, scores])]
+        return self.scored[0][[self.known[w] for w in names]]
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of each text by language, and each text's number of words."""
         text, code, distinct = words(texts)
-        names, origin = _short(distinct)
-        scores = np.zeros((len(distinct), len(self.languages)))
-        for mine, size, found in pieces_of(self.path).charts(names, 4 + len(self.languages)):
-            logs = np.log(_forward(found, self.table)[size, np.arange(len(mine))])
-            np.add.at(scores, origin[mine], logs)
+        scores = self._words(distinct.to_pylist())
         by = [np.bincount(text, column[code], len(texts)) for column in scores.T]
         return np.column_stack(by) if by else np.zeros((len(texts), 0)), np.bincount(text, minlength=len(texts))
 
@@ -137,21 +152,31 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str) -> LanguageModel:
 
     The driver gets one count for each language and piece, whatever the corpus holds.
     """
+    def counted(lang: str, seen: Counter) -> pa.RecordBatch:
+        names, origin = _short(list(seen))
+        got = piece_counts(names, np.array(list(seen.values()), float)[origin], pieces_of(vocabulary_path))
+        piece = np.nonzero(got)[0]
+        return pa.record_batch({"lang": pa.array([lang] * len(piece), pa.string()), "piece": pa.array(piece, pa.int32()),
+                                "n": pa.array(got[piece])})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(vocabulary_path)
+        held: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             langs = batch.column(1).dictionary_encode()
-            for number, lang in enumerate(langs.dictionary.to_pylist()):
-                for _, some in parts(batch.column(0).filter(pa.array(langs.indices.to_numpy(zero_copy_only=False) == number))):
+            number = langs.indices.to_numpy(zero_copy_only=False)
+            for i, lang in enumerate(langs.dictionary.to_pylist()):
+                for _, some in parts(batch.column(0).filter(pa.array(number == i))):
                     _, code, distinct = words(some)
-                    names, origin = _short(distinct)
-                    if names:
-                        got = piece_counts(names, np.bincount(code, minlength=len(distinct))[origin].astype(float), pieces)
-                        piece = np.nonzero(got)[0]
-                        yield pa.record_batch({"lang": pa.array([lang] * len(piece)), "piece": pa.array(piece, pa.int32()),
-                                               "n": pa.array(got[piece])})
-
-    rows = (labelled.where("lang is not null").select("text", "lang").mapInArrow(count, "lang string, piece int, n double")
+                    seen = held[lang]
+                    for word, n in zip(distinct.to_pylist(), np.bincount(code, minlength=len(distinct)).tolist()):
+                        if n:
+                            seen[word] += n
+            if sum(map(len, held.values())) > HELD_WORDS:
+                yield from (counted(lang, seen) for lang, seen in held.items() if seen)
+                held.clear()
+        yield from (counted(lang, seen) for lang, seen in held.items() if seen)
+
+    rows = (in_batches(labelled).where("lang is not null").select("text", "lang").mapInArrow(count, "lang string, piece int, n double")
             .groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
     counts = np.zeros((pieces_of(vocabulary_path).size + 2, len(languages)))
@@ -182,4 +207,4 @@ def identify(documents: DataFrame, model: LanguageModel, column: str = "text") -
 
     kept = [c for c in documents.columns if c.lower() not in ("lang_pred", "score")]
     # Not deterministic: otherwise a filter on the result would run the model a second time.
-    return documents.withColumn("_found", predict.asNondeterministic()(column)).select(*kept, "_found.*")
+    return in_batches(documents).withColumn("_found", predict.asNondeterministic()(column)).select(*kept, "_found.*")

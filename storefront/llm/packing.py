@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefront.llm.staging import staged
+from storefront.llm.staging import in_batches, staged
 from storefront.llm.tokens import cut_pieces, documents_ids
 
 RANK_BUCKETS = 256
@@ -41,7 +41,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024
         first = np.searchsorted(doc, np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(first), rows)
 
-    pieces = documents.select(F.col(id_column), cut(F.col(text_column)).alias("cut"))
+    pieces = in_batches(documents).select(F.col(id_column), cut(F.col(text_column)).alias("cut"))
     return pieces.select(id_column, F.posexplode("cut").alias("piece", "cut")).select(id_column, "piece", "cut.*")
 
 

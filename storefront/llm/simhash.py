@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.llm.components import connected_components
-from storefront.llm.staging import staged
+from storefront.llm.staging import in_batches, staged
 
 SEED = 42
 # The largest number of fingerprints that one task compares; longer lists go by blocks.
@@ -56,7 +56,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
     def of(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t, shingle) for t in texts.to_pylist()], np.uint64).view(np.int64))
 
-    return documents.select("doc_id", of("text").alias("fingerprint"))
+    return in_batches(documents).select("doc_id", of("text").alias("fingerprint"))
 
 
 def list_positions(bits: int) -> list[tuple[int, ...]]:

@@ -7,6 +7,16 @@ from pyspark.sql import DataFrame
 from storefront.session import fresh_dir
 
 
+# Rows that go to Python at once: texts can be long, and each task holds a batch in both processes.
+BATCH_ROWS = 500
+
+
+def in_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, with the session set to hand rows to Python in batches of :data:`BATCH_ROWS`."""
+    texts.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return texts
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once into the cluster's shared work folder and read it back.
 

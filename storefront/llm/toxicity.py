@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storefront.llm.staging import staged
+from storefront.llm.staging import in_batches, staged
 from storefront.llm.words import parts, words
 
 # Common insults; further voters are found in labelled documents.
@@ -118,7 +118,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, lexicon: tuple[str,
     """
     drawn = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(sample)
-    shown = staged(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    shown = staged(in_batches(documents).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
                    .select("doc_id", "toxic", _signs_of(F.col("text")).alias("signs")), "signs")
     each = shown.select("doc_id", "toxic", F.explode("signs").alias("sign"))
     rows = (each.groupBy("sign").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
@@ -156,5 +156,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(texts))
 
-    return (documents.withColumn("score", score.asNondeterministic()("text"))
+    return (in_batches(documents).withColumn("score", score.asNondeterministic()("text"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
