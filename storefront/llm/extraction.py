@@ -34,6 +34,10 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
           "th": {"td", "th"}, "option": {"option"}}
 
 
+# Pages are dealt out so that no host puts much more than this fraction of them in one place.
+HOST_PARTS = 1000
+
+
 @dataclass
 class Node:
     """A block element; runs of alike siblings count as one node."""
@@ -208,5 +212,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
         known = [frozenset((x["node"], x["text"]) for x in f or ()) for f in fixed.to_pylist()]
         return pa.array([main_text(*x) for x in zip(pages_.to_pylist(), model.to_pylist(), known)], pa.string())
 
-    rows = pages.select("page_id", "url", "html", _host("url").alias("host")).join(learn_wrappers(pages), "host", "left")
+    rows = pages.select("page_id", "url", "html", _host("url").alias("host"))
+    # Large hosts are split, each part with a copy of the wrapper. Fewer than HOST_PARTS hosts can be that large.
+    parts = F.ceil(F.col("count") * HOST_PARTS / F.lit(max(pages.count(), 1)))
+    large = F.broadcast(rows.groupBy("host").count().select("host", parts.cast("int").alias("parts")).where("parts > 1"))
+    parts = F.coalesce("parts", F.lit(1))
+    wrappers = learn_wrappers(pages).join(large, "host", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    rows = rows.join(large, "host", "left").withColumn("part", F.pmod(F.hash("page_id", "url"), parts)).join(wrappers, ["host", "part"], "left")
     return rows.select("page_id", "url", text.asNondeterministic()("html", "model", "fixed").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
