@@ -20,21 +20,14 @@ from pyspark.sql import functions as F
 SLICE_MS = 10 * 60 * 1000
 
 
-def _slice(ts: str, slice_ms: int) -> Column:
-    return F.floor(F.col(ts) / F.lit(slice_ms)).cast("bigint")
+def _slice_key(group: Sequence[str], ts: str, slice_ms: int) -> Column:
+    """Group and time slice as one value.
 
-
-def _join_slices(rows: DataFrame, per_slice: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach per-slice values to rows on ``keys``, NULL keys matching NULL keys.
-
-    A group key may be NULL (views before any session opening have no
-    session id), and such rows still form one group, so the join compares
-    keys null-safely.
+    It is never NULL, even where a group column is (views before any opening
+    have no session id), so rows can be partitioned once by it, numbered and
+    joined with plain equality.
     """
-    right = per_slice.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
-                             *[c for c in per_slice.columns if c not in keys])
-    cond = [rows[k].eqNullSafe(right[f"_s_{k}"]) for k in keys]
-    return rows.join(right, cond, "left").drop(*[f"_s_{k}" for k in keys])
+    return F.struct(F.struct(*group).alias("group"), F.floor(F.col(ts) / F.lit(slice_ms)).cast("bigint").alias("slice"))
 
 
 def sessionize(views: DataFrame, group: Sequence[str], ts: str, tiebreak: str,
@@ -47,20 +40,18 @@ def sessionize(views: DataFrame, group: Sequence[str], ts: str, tiebreak: str,
     it (for example device + '-' + ts).  Views before any opening get NULL.
     There is no inactivity gap.  ``ts`` must not be NULL.
     """
-    group = list(group)
-    df = (views.withColumn("_slice", _slice(ts, slice_ms))
+    df = (views.withColumn("_slice", _slice_key(group, ts, slice_ms))
           .withColumn("_open", F.when(opens, F.struct(F.col(ts), F.col(tiebreak), session_key.alias("k")))))
-    keys = group + ["_slice"]
     # Latest opening inside the view's own slice, up to and including the view.
-    w_rows = (Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tiebreak))
+    w_rows = (Window.partitionBy("_slice").orderBy(F.col(ts), F.col(tiebreak))
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     df = df.withColumn("_local", F.max("_open").over(w_rows))
     # Latest opening of each slice, then the latest one in earlier slices.
-    per_slice = df.groupBy(*keys).agg(F.max("_open").alias("_slice_open"))
-    w_slices = (Window.partitionBy(*group).orderBy("_slice")
+    per_slice = df.groupBy("_slice").agg(F.max("_open").alias("_slice_open"))
+    w_slices = (Window.partitionBy("_slice.group").orderBy("_slice.slice")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_slice.select(*keys, F.max("_slice_open").over(w_slices).alias("_carry"))
-    out = _join_slices(df, carry, keys)
+    carry = per_slice.select("_slice", F.max("_slice_open").over(w_slices).alias("_carry"))
+    out = df.join(carry, "_slice", "left")
     return (out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry"))["k"])
             .drop("_slice", "_open", "_local", "_carry"))
 
@@ -73,24 +64,22 @@ def path_steps(views: DataFrame, group: Sequence[str], ts: str, tiebreak: str, v
     Views are ordered by ``(ts, tiebreak)``.  ``has_next`` is false for the
     last view of a group, where ``next_value`` is NULL.
     """
-    group = list(group)
-    keys = group + ["_slice"]
-    df = views.withColumn("_slice", _slice(ts, slice_ms))
-    w_local = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tiebreak))
+    df = views.withColumn("_slice", _slice_key(group, ts, slice_ms))
+    w_local = Window.partitionBy("_slice").orderBy(F.col(ts), F.col(tiebreak))
     df = (df.withColumn("_rn", F.row_number().over(w_local))
           .withColumn("_lead", F.lead(F.struct(F.col(value).alias("v")), 1).over(w_local)))
-    per_slice = df.groupBy(*keys).agg(
+    per_slice = df.groupBy("_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(F.col(value), F.struct(F.col(ts), F.col(tiebreak))).alias("_first"),
     )
-    w_slices = Window.partitionBy(*group).orderBy("_slice")
+    w_slices = Window.partitionBy("_slice.group").orderBy("_slice.slice")
     offsets = per_slice.select(
-        *keys,
+        "_slice",
         F.coalesce(F.sum("_n").over(w_slices.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         F.lead(F.struct(F.col("_first").alias("v")), 1).over(w_slices).alias("_next_slice"),
     )
-    out = _join_slices(df, offsets, keys)
+    out = df.join(offsets, "_slice", "left")
     following = F.coalesce(F.col("_lead"), F.col("_next_slice"))
     return (out.withColumn(step, F.col("_offset") + F.col("_rn"))
             .withColumn(has_next, following.isNotNull())

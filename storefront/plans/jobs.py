@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storefront.functions.time import DEFAULT_ZONE, day_of_epoch, epoch_day_start, shift_day
+from storefront.functions.time import DEFAULT_ZONE, OPEN_END, day_of_epoch, epoch_day_start, shift_day
 from storefront.operators.cdc import bootstrap_envelopes, envelopes_between
 from storefront.operators.history import accumulate_to_date, scd2_merge
 from storefront.operators.quality import check_value_range
@@ -402,18 +402,24 @@ def written_counts(spark: SparkSession, out_root: str, tables: list[str]) -> Dat
 
 
 def advance_user_zip(spark: SparkSession, w: wh.Warehouse, out_root: str, staging: str) -> None:
-    """Merge day ``w.day``'s user changes into the stored history of the day before."""
-    history = sinks.read_table(spark, out_root, "dim_user_zip").drop("dt")
-    history = history.where(F.col("start_date") < w.day)
-    # An earlier run of this day closed versions on the day before it.
-    reopened = history.withColumn(
-        "end_date", F.when(F.col("end_date") >= shift_day(w.day, -1), F.lit("9999-12-31")).otherwise(F.col("end_date")))
+    """Merge day ``w.day``'s user changes into the stored history of the day before.
+
+    Only the partitions of versions still open on the day before are read and
+    replaced; versions closed earlier stay as they are.
+    """
+    before = shift_day(w.day, -1)
+    stored = sinks.read_table(spark, out_root, "dim_user_zip").where(F.col("dt") >= before)
+    days = [r["dt"] for r in stored.select("dt").distinct().collect()]
+    # An earlier run of this day closed versions on the day before it; one that broke off may have left them open too.
+    reopened = (stored.drop("dt").where(F.col("start_date") < w.day).withColumn("end_date", F.lit(OPEN_END))
+                .dropDuplicates(["id", "start_date"]))
     today = (user_changes_per_day(w.changes("user_info"), w.bootstrap_day, w.day)
              .where(F.col("version_day") == w.day).select(*USER_COLUMNS))
     merged = scd2_merge(reopened, today, "id", w.day)
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    sinks.overwrite_dynamic(staged.withColumn("dt", F.col("end_date")), out_root, "dim_user_zip")
+    for end in dict.fromkeys([before, OPEN_END, *days]):
+        sinks.overwrite_partition(staged.where(F.col("end_date") == end), out_root, "dim_user_zip", end)
     w.__dict__["dim_user_zip"] = sinks.read_table(spark, out_root, "dim_user_zip").drop("dt")
 
 
@@ -463,6 +469,8 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     catalog = read_raw(spark, raw_root, "catalog_lines")
     first, _ = snapshot_days(catalog)
     w = wh.Warehouse(spark, raw_root, day=day, bootstrap_day=first)
+    # The day's traffic facts need only its own part of the clickstream.
+    w.__dict__["records"] = w.records_between(day, day)
     staging = os.path.join(out_root, "_staging", f"load-{day}")
     advance_user_zip(spark, w, out_root, os.path.join(staging, "dim_user_zip"))
     for layer in LAYERS:

@@ -8,250 +8,79 @@ another date or to build several models from one object.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.plans.warehouse import Warehouse
 
 
-def dim_sku_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_sku_full
-
-
-def dim_coupon_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_coupon_full
-
-
-def dim_activity_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_activity_full
-
-
-def dim_province_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_province_full
-
-
-def dim_user_zip(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_user_zip
-
-
-def dwd_trade_cart_add_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_cart_add_inc
-
-
-def dwd_trade_order_detail_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_order_detail_inc
-
-
-def dwd_trade_cancel_detail_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_cancel_detail_inc
-
-
-def dwd_trade_pay_detail_suc_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_pay_detail_suc_inc
-
-
-def dwd_trade_order_refund_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_order_refund_inc
-
-
-def dwd_trade_refund_pay_suc_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_refund_pay_suc_inc
-
-
-def dwd_trade_cart_full(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_trade_cart_full
-
-
-def dwd_tool_coupon_get_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_tool_coupon_get_inc
-
-
-def dwd_tool_coupon_order_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_tool_coupon_order_inc
-
-
-def dwd_tool_coupon_pay_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_tool_coupon_pay_inc
-
-
-def dwd_interaction_favor_add_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_interaction_favor_add_inc
-
-
-def dwd_interaction_comment_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_interaction_comment_inc
-
-
-def dwd_traffic_page_view_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_traffic_page_view_inc
-
-
-def dwd_traffic_start_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_traffic_start_inc
-
-
-def dwd_traffic_action_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_traffic_action_inc
-
-
-def dwd_traffic_display_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_traffic_display_inc
-
-
-def dwd_traffic_error_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_traffic_error_inc
-
-
-def dwd_user_register_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_user_register_inc
-
-
-def dwd_user_login_inc(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dwd_user_login_inc
-
-
-def dws_trade_user_sku_order_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_sku_order_1d
-
-
-def dws_trade_user_sku_order_refund_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_sku_order_refund_1d
-
-
-def dws_trade_user_order_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_order_1d
-
-
-def dws_trade_user_cart_add_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_cart_add_1d
-
-
-def dws_trade_user_payment_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_payment_1d
-
-
-def dws_trade_user_order_refund_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_order_refund_1d
-
-
-def dws_trade_province_order_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_province_order_1d
-
-
-def dws_traffic_session_page_view_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_traffic_session_page_view_1d
-
-
-def dws_traffic_page_visitor_page_view_1d(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_traffic_page_visitor_page_view_1d
-
-
-def dws_trade_user_sku_order_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_sku_order_nd
-
-
-def dws_trade_user_sku_order_refund_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_sku_order_refund_nd
-
-
-def dws_trade_user_order_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_order_nd
-
-
-def dws_trade_user_cart_add_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_cart_add_nd
-
-
-def dws_trade_user_payment_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_payment_nd
-
-
-def dws_trade_user_order_refund_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_order_refund_nd
-
-
-def dws_trade_province_order_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_province_order_nd
-
-
-def dws_trade_coupon_order_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_coupon_order_nd
-
-
-def dws_trade_activity_order_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_activity_order_nd
-
-
-def dws_traffic_page_visitor_page_view_nd(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_traffic_page_visitor_page_view_nd
-
-
-def dws_trade_user_order_td(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_order_td
-
-
-def dws_trade_user_payment_td(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_trade_user_payment_td
-
-
-def dws_user_user_login_td(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dws_user_user_login_td
-
-
-def ads_traffic_stats_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_traffic_stats_by_channel
-
-
-def ads_page_path(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_page_path
-
-
-def ads_user_change(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_user_change
-
-
-def ads_user_retention(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_user_retention
-
-
-def ads_user_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_user_stats
-
-
-def ads_user_action(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_user_action
-
-
-def ads_new_buyer_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_new_buyer_stats
-
-
-def ads_repeat_purchase_by_tm(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_repeat_purchase_by_tm
-
-
-def ads_trade_stats_by_tm(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_trade_stats_by_tm
-
-
-def ads_trade_stats_by_cate(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_trade_stats_by_cate
-
-
-def ads_sku_cart_num_top3_by_cate(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_sku_cart_num_top3_by_cate
-
-
-def ads_trade_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_trade_stats
-
-
-def ads_order_by_province(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_order_by_province
-
-
-def ads_coupon_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_coupon_stats
-
-
-def ads_activity_stats(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).ads_activity_stats
+def _model(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    def build(spark: SparkSession, root: str) -> DataFrame:
+        return getattr(Warehouse(spark, root), name)
+
+    build.__name__ = build.__qualname__ = name
+    return build
+
+
+dim_sku_full = _model("dim_sku_full")
+dim_coupon_full = _model("dim_coupon_full")
+dim_activity_full = _model("dim_activity_full")
+dim_province_full = _model("dim_province_full")
+dim_user_zip = _model("dim_user_zip")
+dwd_trade_cart_add_inc = _model("dwd_trade_cart_add_inc")
+dwd_trade_order_detail_inc = _model("dwd_trade_order_detail_inc")
+dwd_trade_cancel_detail_inc = _model("dwd_trade_cancel_detail_inc")
+dwd_trade_pay_detail_suc_inc = _model("dwd_trade_pay_detail_suc_inc")
+dwd_trade_order_refund_inc = _model("dwd_trade_order_refund_inc")
+dwd_trade_refund_pay_suc_inc = _model("dwd_trade_refund_pay_suc_inc")
+dwd_trade_cart_full = _model("dwd_trade_cart_full")
+dwd_tool_coupon_get_inc = _model("dwd_tool_coupon_get_inc")
+dwd_tool_coupon_order_inc = _model("dwd_tool_coupon_order_inc")
+dwd_tool_coupon_pay_inc = _model("dwd_tool_coupon_pay_inc")
+dwd_interaction_favor_add_inc = _model("dwd_interaction_favor_add_inc")
+dwd_interaction_comment_inc = _model("dwd_interaction_comment_inc")
+dwd_traffic_page_view_inc = _model("dwd_traffic_page_view_inc")
+dwd_traffic_start_inc = _model("dwd_traffic_start_inc")
+dwd_traffic_action_inc = _model("dwd_traffic_action_inc")
+dwd_traffic_display_inc = _model("dwd_traffic_display_inc")
+dwd_traffic_error_inc = _model("dwd_traffic_error_inc")
+dwd_user_register_inc = _model("dwd_user_register_inc")
+dwd_user_login_inc = _model("dwd_user_login_inc")
+dws_trade_user_sku_order_1d = _model("dws_trade_user_sku_order_1d")
+dws_trade_user_sku_order_refund_1d = _model("dws_trade_user_sku_order_refund_1d")
+dws_trade_user_order_1d = _model("dws_trade_user_order_1d")
+dws_trade_user_cart_add_1d = _model("dws_trade_user_cart_add_1d")
+dws_trade_user_payment_1d = _model("dws_trade_user_payment_1d")
+dws_trade_user_order_refund_1d = _model("dws_trade_user_order_refund_1d")
+dws_trade_province_order_1d = _model("dws_trade_province_order_1d")
+dws_traffic_session_page_view_1d = _model("dws_traffic_session_page_view_1d")
+dws_traffic_page_visitor_page_view_1d = _model("dws_traffic_page_visitor_page_view_1d")
+dws_trade_user_sku_order_nd = _model("dws_trade_user_sku_order_nd")
+dws_trade_user_sku_order_refund_nd = _model("dws_trade_user_sku_order_refund_nd")
+dws_trade_user_order_nd = _model("dws_trade_user_order_nd")
+dws_trade_user_cart_add_nd = _model("dws_trade_user_cart_add_nd")
+dws_trade_user_payment_nd = _model("dws_trade_user_payment_nd")
+dws_trade_user_order_refund_nd = _model("dws_trade_user_order_refund_nd")
+dws_trade_province_order_nd = _model("dws_trade_province_order_nd")
+dws_trade_coupon_order_nd = _model("dws_trade_coupon_order_nd")
+dws_trade_activity_order_nd = _model("dws_trade_activity_order_nd")
+dws_traffic_page_visitor_page_view_nd = _model("dws_traffic_page_visitor_page_view_nd")
+dws_trade_user_order_td = _model("dws_trade_user_order_td")
+dws_trade_user_payment_td = _model("dws_trade_user_payment_td")
+dws_user_user_login_td = _model("dws_user_user_login_td")
+ads_traffic_stats_by_channel = _model("ads_traffic_stats_by_channel")
+ads_page_path = _model("ads_page_path")
+ads_user_change = _model("ads_user_change")
+ads_user_retention = _model("ads_user_retention")
+ads_user_stats = _model("ads_user_stats")
+ads_user_action = _model("ads_user_action")
+ads_new_buyer_stats = _model("ads_new_buyer_stats")
+ads_repeat_purchase_by_tm = _model("ads_repeat_purchase_by_tm")
+ads_trade_stats_by_tm = _model("ads_trade_stats_by_tm")
+ads_trade_stats_by_cate = _model("ads_trade_stats_by_cate")
+ads_sku_cart_num_top3_by_cate = _model("ads_sku_cart_num_top3_by_cate")
+ads_trade_stats = _model("ads_trade_stats")
+ads_order_by_province = _model("ads_order_by_province")
+ads_coupon_stats = _model("ads_coupon_stats")
+ads_activity_stats = _model("ads_activity_stats")

@@ -37,6 +37,15 @@ def test_a_renamed_brand_is_reported_once_under_its_new_name(spark, sf_small, st
     assert sorted(map(tuple, loaded.select(columns).collect()), key=repr) == sorted(map(tuple, direct.select(columns).collect()), key=repr)
 
 
+@pytest.mark.parametrize("fact", ["dwd_traffic_page_view_inc", "dwd_traffic_display_inc", "dwd_user_login_inc"])
+def test_traffic_facts_of_a_loaded_day_equal_the_direct_ones(spark, sf_small, store, fact):
+    loaded = sinks.read_partition(spark, store[0], fact, RENAMED)
+    direct = getattr(Warehouse(spark, sf_small, day=RENAMED), fact).where(F.col("date_id") == RENAMED)
+    loaded = loaded.select(direct.columns)
+    assert loaded.count() == direct.count() > 0
+    assert loaded.exceptAll(direct).count() == 0
+
+
 def test_rerunning_a_day_leaves_one_open_version_per_user(spark, sf_small, store):
     w = Warehouse(spark, sf_small, day=RENAMED)
     # The corrected feed of this test has lost the day's changes.
@@ -45,3 +54,6 @@ def test_rerunning_a_day_leaves_one_open_version_per_user(spark, sf_small, store
     jobs.advance_user_zip(spark, w, store[0], os.path.join(store[0], "_staging", "again"))
     users = sinks.read_table(spark, store[0], "dim_user_zip").groupBy("id").agg(F.count_if(F.col("end_date") == "9999-12-31").alias("open"))
     assert users.where("open != 1").count() == 0
+    history = sinks.read_table(spark, store[0], "dim_user_zip")
+    assert history.where(F.col("dt") == FIRST).count() == 0
+    assert history.groupBy("id", "start_date").count().where("count > 1").count() == 0
