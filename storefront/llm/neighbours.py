@@ -59,12 +59,13 @@ def _numbered(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataF
 
 
 def nearest_neighbours(rows: DataFrame, k: int = 20, curves: int = 12, dimensions: int = 4, window: int = 3072,
-                       seed: int = 42) -> DataFrame:
+                       reach: float = 0.04, seed: int = 42) -> DataFrame:
     """The ``k`` nearest found rows of each query: query_id, rank (from 1), vec_id, score.
 
     ``rows`` has vec_id, vector and is_query; a query doesn't find itself.  Score is the inner product in
-    double precision, equal ones go to the smaller vec_id.  A query is compared with its own and the two
-    adjoining windows of every curve.  Vectors that are null, zero, of another length than the longest, or have
+    double precision, equal ones go to the smaller vec_id.  On every curve a query is compared with its own window
+    and those on both sides that hold a share of ``reach`` of the rows, one at the least: a fixed number of rows would
+    find ever fewer neighbours as the table grows.  Vectors that are null, zero, of another length than the longest, or have
     null or non-finite components take no part.
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
@@ -101,8 +102,9 @@ def nearest_neighbours(rows: DataFrame, k: int = 20, curves: int = 12, dimension
     # Cells that end a partition are short: neighbours are all that start within a window, not just the next.
     along = Window.partitionBy("curve").orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = cells.groupBy("curve", "cell").agg(F.count_if(~F.col("asks")).alias("n")).withColumn("start", F.sum("n").over(along) - F.col("n"))
-    close = Window.partitionBy("curve").orderBy("start").rangeBetween(-window, window)
-    near = starts.select("cell", F.collect_list("cell").over(close).alias("near"))
+    aside = F.greatest(F.lit(1), F.ceil(F.sum("n").over(Window.partitionBy("curve")) * reach / window)) * window
+    near = starts.withColumn("at", F.col("start") / aside).select("cell", F.expr(
+        "collect_list(cell) over (partition by curve order by at range between 1.000001D preceding and 1.000001D following)").alias("near"))
     asked = cells.where("asks").join(near, "cell").select(F.explode("near").alias("cell"), "item", "vector")
 
     def best(query: np.ndarray, vectors: np.ndarray, names: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

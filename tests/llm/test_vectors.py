@@ -48,6 +48,14 @@ def test_small_windows_still_find_most_neighbours(spark, rows):
     assert len(found & want) >= 0.8 * len(want)
 
 
+def test_large_tables_keep_their_recall(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=16).tolist()) for i in range(4000)]
+    found = {(r[0], r[2]) for r in nearest_neighbours(table(spark, rows), K, window=40).collect()}
+    want = {(q, i) for q, _, i, _ in brute(rows)}
+    assert len(found & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("search", [top_products, nearest_neighbours])
 def test_no_usable_vectors_give_no_rows(spark, search):
     assert search(table(spark, [])).where("query_id < 900").count() == 0
