@@ -471,6 +471,7 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     w = wh.Warehouse(spark, raw_root, day=day, bootstrap_day=first)
     # The day's traffic facts need only its own part of the clickstream.
     w.__dict__["records"] = w.records_between(day, day)
+    w.__dict__["acting_records"] = w.acting_records_between(day, day)
     staging = os.path.join(out_root, "_staging", f"load-{day}")
     advance_user_zip(spark, w, out_root, os.path.join(staging, "dim_user_zip"))
     for layer in LAYERS:

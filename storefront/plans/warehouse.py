@@ -117,6 +117,22 @@ class Warehouse:
         log = self.raw("app_log").where((F.col("ts") >= lo) & (F.col("ts") < hi))
         return distinct_records(log)
 
+    @cached_property
+    def acting_records(self) -> DataFrame:
+        """Clickstream records that the action fact reads."""
+        return self.records
+
+    def acting_records_between(self, first: str, last: str) -> DataFrame:
+        """Records with an action whose local day may fall in ``[first, last]``.
+
+        Actions have times of their own; that of their record may be missing or
+        lie on another day.
+        """
+        lo = epoch_day_start(shift_day(first, -1), 0) * 1000
+        hi = epoch_day_start(shift_day(last, 2), 0) * 1000
+        return distinct_records(self.raw("app_log").where(
+            F.exists("actions", lambda a: (a["ts"] >= lo) & (a["ts"] < hi))))
+
     # --------------------------------------------------------- dimensions
 
     @cached_property
@@ -179,7 +195,7 @@ class Warehouse:
 
     @cached_property
     def dwd_traffic_action_inc(self) -> DataFrame:
-        return facts.actions(self.records, self.dim_province_full, self.zone)
+        return facts.actions(self.acting_records, self.dim_province_full, self.zone)
 
     @cached_property
     def dwd_traffic_display_inc(self) -> DataFrame:

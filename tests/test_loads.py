@@ -37,7 +37,7 @@ def test_a_renamed_brand_is_reported_once_under_its_new_name(spark, sf_small, st
     assert sorted(map(tuple, loaded.select(columns).collect()), key=repr) == sorted(map(tuple, direct.select(columns).collect()), key=repr)
 
 
-@pytest.mark.parametrize("fact", ["dwd_traffic_page_view_inc", "dwd_traffic_display_inc", "dwd_user_login_inc"])
+@pytest.mark.parametrize("fact", ["dwd_traffic_page_view_inc", "dwd_traffic_action_inc", "dwd_traffic_display_inc", "dwd_user_login_inc"])
 def test_traffic_facts_of_a_loaded_day_equal_the_direct_ones(spark, sf_small, store, fact):
     loaded = sinks.read_partition(spark, store[0], fact, RENAMED)
     direct = getattr(Warehouse(spark, sf_small, day=RENAMED), fact).where(F.col("date_id") == RENAMED)
