@@ -56,6 +56,15 @@ def test_large_tables_keep_their_recall(spark):
     assert len(found & want) >= 0.9 * len(want)
 
 
+def test_a_much_longer_vector_hides_no_neighbours(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, (x / np.linalg.norm(x)).tolist()) for i, x in enumerate(rng.normal(size=(2000, 16)))]
+    rows.append((2001, [50.0] + [0.0] * 15))
+    found = {(r[0], r[2]) for r in nearest_neighbours(table(spark, rows), K, window=100).collect()}
+    want = {(q, i) for q, _, i, _ in brute(rows)}
+    assert len(found & want) >= 0.9 * len(want)
+
+
 @pytest.mark.parametrize("search", [top_products, nearest_neighbours])
 def test_no_usable_vectors_give_no_rows(spark, search):
     assert search(table(spark, [])).where("query_id < 900").count() == 0
