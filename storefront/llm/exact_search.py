@@ -58,22 +58,21 @@ def top_products(rows: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
     """The ``k`` highest scores of each query over all rows but its own: query_id, rank (from 1), vec_id, score.
 
     ``rows`` has vec_id, vector and is_query.  The score is the integer inner product of the quantised vectors,
-    equal ones go to the smaller vec_id.  Every query meets every distinct vector, in blocks.  Vectors that
-    are null, of another length than the longest, or have null or non-finite components take no part.
+    equal ones go to the smaller vec_id.  Every query meets every distinct vector of its length, in
+    blocks.  Vectors that are null, empty, or have null or non-finite components take no part.
     Inner products must stay under 2^53.
     """
     rows = rows.where(usable(F.col("vector"))).select("vec_id", quantised(F.col("vector"), scale).alias("vector"), "is_query")
-    length = rows.agg(F.max(F.size("vector"))).first()[0]
-    if not length:
-        return rows.selectExpr("vec_id query_id", "1 rank", "vec_id", "vec_id score")
-    items, queries = distinct_vectors(rows.where(F.size("vector") == length), k)
-    total, asking = items.agg(F.count("*"), F.count_if("is_query")).first()
-    across, down = -(-total // CANDIDATES), -(-asking // QUERIES)
-    # A cell is one block of candidates with one block of queries.
+    items, queries = distinct_vectors(rows, k)
+    items = items.withColumn("length", F.size("vector").cast("long"))
+    blocks = items.groupBy("length").agg(F.ceil(F.count("*") / CANDIDATES).alias("across"),
+                                         F.greatest(F.lit(1), F.ceil(F.count_if("is_query") / QUERIES)).alias("down"))
+    placed = items.join(F.broadcast(blocks), "length")
+    # A cell is one block of candidates with one block of queries, all of one length.
     place = F.xxhash64("item")
-    column = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
-    candidates = items.withColumn("row", column(down)).withColumn("cell", F.pmod(place, F.lit(max(across, 1))) * max(down, 1) + F.col("row"))
-    asked = items.where("is_query").withColumn("column", column(across)).withColumn(
-        "cell", F.col("column") * max(down, 1) + F.pmod(place, F.lit(max(down, 1))))
+    cell = (F.col("length") * (1 << 20) + F.col("column")) * (1 << 20) + F.col("row")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    candidates = placed.withColumn("column", F.pmod(place, "across")).withColumn("row", every("down")).withColumn("cell", cell)
+    asked = placed.where("is_query").withColumn("row", F.pmod(place, "down")).withColumn("column", every("across")).withColumn("cell", cell)
     found = staged(search_cells(candidates, asked, k, best_products), "found")
     return answers(found, items, queries, k).withColumn("score", F.col("score").cast("long"))

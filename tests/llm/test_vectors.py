@@ -65,6 +65,13 @@ def test_a_much_longer_vector_hides_no_neighbours(spark):
     assert len(found & want) >= 0.9 * len(want)
 
 
+@pytest.mark.parametrize("search, change", [(top_products, lambda x: np.floor(64 * x)), (nearest_neighbours, lambda x: x)])
+def test_vectors_of_another_length_affect_only_themselves(spark, rows, search, change):
+    longer = [(i, [float(i % 7), 1.0] + [0.5] * 7) for i in range(1000, 1030)]
+    found = search(table(spark, rows + longer), K).collect()
+    assert {(r[0], r[1], r[2], round(r[3], 9)) for r in found} == brute(rows, change) | brute(longer, change)
+
+
 @pytest.mark.parametrize("search", [top_products, nearest_neighbours])
 def test_no_usable_vectors_give_no_rows(spark, search):
     assert search(table(spark, [])).where("query_id < 900").count() == 0
