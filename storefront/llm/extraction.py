@@ -13,7 +13,7 @@ import re
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.llm.staging import in_batches
@@ -163,7 +163,7 @@ def learn_wrappers(pages: DataFrame, share: float = 0.5, least: int = 4) -> Data
         for page in pages_.to_pylist():
             root, blocks = read_page(page)
             out.append({"tree": write_tree(root), "texts": [
-                {"node": at, "text": xxhash.xxh64_intdigest(text) - (1 << 63)} for at, main, skipped, text in blocks if not main and not skipped]})
+                {"node": at, "text": xxhash.xxh64_intdigest(text) - (1 << 63)} for at, _, skipped, text in blocks if not skipped]})
         return pa.array(out, pa.struct([("tree", pa.string()), ("texts", pa.list_(pa.struct([("node", pa.int32()), ("text", pa.int64())])))]))
 
     # Copies of a page say nothing about its template.
@@ -175,7 +175,9 @@ def learn_wrappers(pages: DataFrame, share: float = 0.5, least: int = 4) -> Data
     def node_of(tree: pa.Array, model: pa.Array, node: pa.Array) -> pa.Array:
         return pa.array([aligned(t, m).get(n) for t, m, n in zip(tree.to_pylist(), model.to_pylist(), node.to_pylist())], pa.int32())
 
-    texts = outlines.select("host", "tree", F.explode("texts").alias("t")).groupBy("host", "tree", "t.node", "t.text").agg(F.count("*").alias("n"))
+    texts = outlines.select("host", "tree", F.explode(F.array_distinct("texts")).alias("t")).groupBy("host", "tree", "t.node", "t.text").agg(F.count("*").alias("n"))
+    # Most texts are rare and can't be fixed; only the others are aligned.
+    texts = texts.withColumn("all", F.sum("n").over(Window.partitionBy("host", "text"))).where(F.col("all") >= least).drop("all")
     placed = texts.join(models, "host").select("host", "pages", "n", "text", node_of("tree", "model", "node").alias("node"))
     fixed = (placed.where("node is not null").groupBy("host", "node", "text").agg(F.sum("n").alias("n"), F.first("pages").alias("pages"))
              .where((F.col("n") > share * F.col("pages")) & (F.col("n") >= least))
@@ -186,18 +188,19 @@ def learn_wrappers(pages: DataFrame, share: float = 0.5, least: int = 4) -> Data
 def main_text(page: str | None, model: str | None = None, fixed: frozenset[tuple[int, int]] = frozenset()) -> str:
     """The page's content blocks in page order, joined by blank lines.
 
-    With an article or main element, content is what stands in it; otherwise every slot that the
-    wrapper (``model`` and ``fixed`` of :func:`learn_wrappers`) doesn't call fixed.
+    Content is every slot that the wrapper (``model`` and ``fixed`` of :func:`learn_wrappers`) doesn't call fixed.
+    If at least half of its characters stand in article or main elements, the rest are surroundings and go too.
     """
     import xxhash
 
     root, blocks = read_page(page)
     blocks = [b for b in blocks if not b[2]]
-    if any(main for _, main, _, _ in blocks):
-        return "\n\n".join(text for _, main, _, text in blocks if main)
     if fixed:
         node = aligned(write_tree(root), model)
         blocks = [b for b in blocks if (node.get(b[0]), xxhash.xxh64_intdigest(b[3]) - (1 << 63)) not in fixed]
+    inside = [b for b in blocks if b[1]]
+    if 2 * sum(len(b[3]) for b in inside) >= sum(len(b[3]) for b in blocks):
+        blocks = inside
     return "\n\n".join(b[3] for b in blocks)
 
 

@@ -35,6 +35,17 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert got == {i: f"Story {i}\n\nMore {i}" for i in range(8)} | {100: "Follow us today\n\nStory 100\n\nMore 100", 101: ""}
 
 
+def test_the_wrapper_decides_beside_and_inside_articles(spark):
+    teaser = "<body><article><p>Teaser {0}</p></article><div><p>The long story of day {0}</p><p>and how it ended, {0}</p></div></body>"
+    notice = "<body><article><p>Story {0}</p><div><p>All rights reserved</p></div></article></body>"
+    rows = [(i, f"http://a.example/{i}", teaser.format(i)) for i in range(8)]
+    rows += [(100 + i, f"http://b.example/{i}", notice.format(i)) for i in range(8)]
+    rows.append((200, "http://c.example/", "<body><article>" + "<p>Refrain</p>" * 5 + "</article></body>"))
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Teaser {i}\n\nThe long story of day {i}\n\nand how it ended, {i}" for i in range(8)} | {
+        100 + i: f"Story {i}" for i in range(8)} | {200: "\n\n".join(["Refrain"] * 5)}
+
+
 def test_trees_match_in_order():
     assert match_trees(read_tree("a(b c(d) e)"), read_tree("a(c(d) b e)"))[0] == 4
     assert match_trees(read_tree("a"), read_tree("b"))[0] == 0
