@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storefront.llm import binary, exact_search, extraction, language, mixture, neighbours, packing, simhash, toxicity, urls
+from storefront.llm import (
+    binary, byte_bpe, exact_search, extraction, language, mixture, neighbours, packing, resampling, simhash, toxicity, urls,
+)
 
 URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "example.org/en/1"),
              urls.Rule("allow", "com/fr/"), urls.Rule("block", "com/de/")]
@@ -88,3 +90,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
     model = language.learn_languages(documents.where(fold(4) != 2), tokenizer_file("piece_bpe_32k.model"))
     return language.identify(documents.drop("lang"), model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the benchmark's texts."""
+    return resampling.resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-level token ids, and checksum of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    coded = byte_bpe.decode(byte_bpe.encode(table(spark, sf_dir, "documents").select("doc_id", "text"), ranks), ranks)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
