@@ -57,7 +57,8 @@ def accumulate_to_date(previous: DataFrame, today: DataFrame, keys: Sequence[str
 
     ``first`` / ``last`` map today's date column to the to-date column that
     keeps the earliest / latest value; ``sums`` maps today's measures to the
-    running totals.  Keys idle today are carried unchanged.
+    running totals, which keep the types they have in ``previous``.  Keys idle
+    today are carried unchanged.
     """
     cols = list(keys) + list(first.values()) + list(last.values()) + list(sums.values())
     today_rows = today.select(*keys,
@@ -68,5 +69,5 @@ def accumulate_to_date(previous: DataFrame, today: DataFrame, keys: Sequence[str
     return (both.groupBy(*keys)
             .agg(*[F.min(c).alias(c) for c in first.values()],
                  *[F.max(c).alias(c) for c in last.values()],
-                 *[F.sum(c).alias(c) for c in sums.values()])
+                 *[F.sum(c).cast(previous.schema[c].dataType).alias(c) for c in sums.values()])
             .withColumn("dt", F.lit(day)))

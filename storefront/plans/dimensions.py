@@ -13,6 +13,7 @@ from storefront.operators.enrich import collect_structs, decode, lookup, one_per
 from storefront.operators.history import versions_from_changes
 
 # Dictionary groups (parent codes) that decode each kind of code.
+ORDER_STATUS = "10"
 PAYMENT_TYPE = "11"
 RATING = "12"
 REFUND_REASON = "13"
@@ -98,31 +99,28 @@ def province_full(province: DataFrame, region: DataFrame) -> DataFrame:
                      "iso_3166_2", "region_id", "region_name")
 
 
-def calendar(spark, first: str, last: str, holidays: DataFrame | None = None) -> DataFrame:
-    """One row per day from ``first`` to ``last`` with calendar attributes.
+def calendar(holidays: DataFrame, first: str, last: str) -> DataFrame:
+    """One row per day from ``first`` to ``last``, with its ISO week, weekday and other parts as text.
 
-    ``holidays`` (optional) has ``date_id`` and ``holiday_id``; a holiday is
-    not a workday, and neither is a weekend day.
+    ``holidays`` (``date_id``, ``holiday_id``) marks holidays; these and
+    weekend days are no workdays ('0').  The year is the day's own, also
+    where its ISO week belongs to another one.
     """
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first).cast("date"),
-                                                      F.lit(last).cast("date"))).alias("d"))
+    spark = holidays.sparkSession
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("d"))
     df = days.select(
         F.col("d").cast("string").alias("date_id"),
         F.weekofyear("d").cast("string").alias("week_id"),
-        F.dayofweek("d").alias("_dow"),
+        (F.weekday("d") + 1).cast("string").alias("week_day"),
         F.dayofmonth("d").cast("string").alias("day"),
         F.month("d").cast("string").alias("month"),
         F.quarter("d").cast("string").alias("quarter"),
         F.year("d").cast("string").alias("year"),
     )
-    # ISO weekday: Monday 1 .. Sunday 7.
-    df = df.withColumn("week_day", (((F.col("_dow") + 5) % 7) + 1).cast("string")).drop("_dow")
-    if holidays is None:
-        df = df.withColumn("holiday_id", F.lit(None).cast("string"))
-    else:
-        df = df.join(holidays.select("date_id", "holiday_id"), "date_id", "left")
-    weekend = F.col("week_day").isin("6", "7")
-    return df.withColumn("is_workday", ~weekend & F.col("holiday_id").isNull())
+    df = lookup(df, holidays, "date_id", "date_id", {"holiday_id": "holiday_id"})
+    free = F.col("week_day").isin("6", "7") | F.col("holiday_id").isNotNull()
+    return df.select("date_id", "week_id", "week_day", "day", "month", "quarter", "year",
+                     F.when(free, "0").otherwise("1").alias("is_workday"), "holiday_id")
 
 
 USER_COLUMNS = ["id", "login_name", "nick_name", "name", "phone_num", "email", "user_level",

@@ -23,6 +23,7 @@ from storefront.operators.cdc import (
 from storefront.operators.enrich import decode, lookup
 from storefront.operators.sessions import SLICE_MS, sessionize
 from storefront.plans.dimensions import (
+    ORDER_STATUS,
     PAYMENT_TYPE,
     RATING,
     REFUND_REASON,
@@ -32,7 +33,10 @@ from storefront.plans.dimensions import (
 from storefront.schemas import BOOTSTRAP_INSERT, UPDATE
 
 # Order, payment and refund states that facts react to.
+ORDER_PLACED = "1001"
+ORDER_PAID = "1002"
 ORDER_CANCELLED = "1003"
+ORDER_COMPLETED = "1004"
 ORDER_REFUNDING = "1005"
 ORDER_REFUNDED = "1006"
 PAYMENT_SUCCEEDED = "1602"
@@ -410,6 +414,50 @@ def refund_payouts(payouts: DataFrame, orders: DataFrame, refunds: DataFrame,
     )
 
 
+def order_status_changes(status_log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per order status change, with the status decoded.
+
+    Envelopes that repeat a change in all four fields count once; a status
+    reached twice under two ids gives two rows.
+    """
+    rows = inserted_rows(status_log).select("id", "order_id", "order_status", "operate_time").distinct()
+    df = decode(rows, dictionary, "order_status", ORDER_STATUS, "order_status_name")
+    return df.select("id", "order_id", F.col("order_status").alias("order_status_code"), "order_status_name",
+                     date_of(F.col("operate_time")).alias("date_id"), "operate_time")
+
+
+# Times of an order's way, by the status that they are the first time of.
+ORDER_TIMES = {"placed_time": ORDER_PLACED, "paid_time": ORDER_PAID, "cancelled_time": ORDER_CANCELLED,
+               "completed_time": ORDER_COMPLETED, "refund_requested_time": ORDER_REFUNDING,
+               "refunded_time": ORDER_REFUNDED}
+
+
+def order_flow(status_changes: DataFrame, orders: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per order: when it reached each status, its latest status, and the seconds between.
+
+    User, province and amount come from the order's first row image; an order
+    without one keeps its row.  Changes without an order or a time are left out.
+    """
+    code = F.col("order_status_code")
+    flow = (status_changes.where(F.col("order_id").isNotNull() & F.col("operate_time").isNotNull()).groupBy("order_id")
+            .agg(*[F.min(F.when(code == status, F.col("operate_time"))).alias(name) for name, status in ORDER_TIMES.items()],
+                 F.max(F.struct("operate_time", "order_status_code")).alias("_last"))
+            .withColumn("last_status_code", F.col("_last.order_status_code")))
+    heads = earliest_per_key(
+        inserted_rows(orders).select(F.col("id").alias("_order"), "user_id", "province_id", "total_amount", "ts", "data_text"),
+        ["_order"], ["ts", "data_text"])
+    df = decode(flow.join(heads, flow["order_id"] == heads["_order"], "left"), dictionary, "last_status_code",
+                ORDER_STATUS, "last_status_name")
+
+    def seconds(first: str, then: str) -> Column:
+        return F.col(then).try_cast("timestamp").cast("bigint") - F.col(first).try_cast("timestamp").cast("bigint")
+
+    return df.select("order_id", "user_id", "province_id", "total_amount", *ORDER_TIMES, "last_status_code",
+                     "last_status_name", seconds("placed_time", "paid_time").alias("pay_seconds"),
+                     seconds("paid_time", "completed_time").alias("complete_seconds"),
+                     seconds("refund_requested_time", "refunded_time").alias("refund_seconds"))
+
+
 def cart_additions(carts: DataFrame, dictionary: DataFrame, day: str) -> DataFrame:
     """One row per cart addition: new cart rows and increases of a row's quantity.
 

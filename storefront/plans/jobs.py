@@ -19,10 +19,13 @@ from storefront.functions.time import DEFAULT_ZONE, OPEN_END, day_of_epoch, epoc
 from storefront.operators.cdc import bootstrap_envelopes, envelopes_between
 from storefront.operators.history import accumulate_to_date, scd2_merge
 from storefront.operators.quality import check_value_range
+from storefront.plans import facts
 from storefront.plans import warehouse as wh
+from storefront.plans.landed import LandedWarehouse
 from storefront.plans.summaries import SKU_NAME_COLUMNS, named_skus
 from storefront.schemas import (
     BOOTSTRAP_INSERT,
+    CATALOG_TABLES,
     CHANGE_FIELDS,
     DELETE,
     INSERT,
@@ -33,9 +36,9 @@ from storefront.schemas import (
 from storefront.session import tune
 from storefront.sources import sinks
 from storefront.sources.changes import distinct_envelopes, table_changes
-from storefront.sources.logs import stamped_records
+from storefront.sources.logs import UNKNOWN_DAY, stamped_records, typed_records
 from storefront.sources.raw import read_raw, snapshot_days
-from storefront.sources.snapshots import parse_lines, raw_fields
+from storefront.sources.snapshots import catalog_snapshot, escaped_lines, parse_lines, raw_fields
 from storefront.plans.dimensions import USER_COLUMNS, user_changes_per_day
 
 # Primary keys of the published reports.
@@ -45,6 +48,8 @@ REPORT_KEYS = {
     "ads_new_buyer_stats": ["dt", "recent_days"],
     "ads_order_by_province": ["dt", "recent_days", "province_id"],
     "ads_page_path": ["dt", "recent_days", "source", "target"],
+    "ads_sku_bought_together": ["dt", "sku_id", "other_sku_id"],
+    "ads_sku_conversion_stats": ["dt", "recent_days", "sku_id"],
     "ads_repeat_purchase_by_tm": ["dt", "recent_days", "tm_id"],
     "ads_sku_cart_num_top3_by_cate": ["dt", "sku_id", "category1_id", "category2_id", "category3_id"],
     "ads_trade_stats": ["dt", "recent_days"],
@@ -128,6 +133,15 @@ def sku_envelopes_between(catalog_lines: DataFrame, day: str, zone_hours: int =
                              epoch_day_start(day, zone_hours))
 
 
+def parse_log_lines(log_lines: DataFrame, out_root: str, zone: str = DEFAULT_ZONE) -> str:
+    """Write the log topic's valid lines as typed clickstream records, partitioned by their own day.
+
+    Days in ``log_lines`` are replaced, others stay.  Returns the table written.
+    """
+    sinks.overwrite_dynamic(typed_records(log_lines, zone), out_root, "ods_log_records")
+    return "ods_log_records"
+
+
 # -------------------------------------------------------------- quality
 
 
@@ -153,6 +167,45 @@ def record_check(spark: SparkSession, result: DataFrame, out_root: str) -> None:
 # ------------------------------------------------------------ raw land
 
 
+def land_changes(spark: SparkSession, raw_root: str, out_root: str, days: list[str],
+                 zone: str = DEFAULT_ZONE) -> dict[str, list[str]]:
+    """Land the change envelopes of ``days`` into ``ods_<tbl>_inc/dt=<day>``; returns each day's tables.
+
+    Those without a commit time belong to no day: all of them go to
+    ``dt=unknown``, which every landing replaces.
+    """
+    changes = read_raw(spark, raw_root, "db_changes").where(F.col("tbl").isin(*LANDED_CHANGE_TABLES))
+    changes = (changes.withColumn("dt", F.coalesce(day_of_epoch(F.col("ts"), "s", zone), F.lit(UNKNOWN_DAY)))
+               .where(F.col("dt").isin(*days, UNKNOWN_DAY)).select("tbl", "type", "ts", "data", "old", "dt"))
+    staged = os.path.join(out_root, "_staging", f"changes-{max(days)}")
+    changes.write.mode("overwrite").partitionBy("tbl").parquet(staged)
+    landed = spark.read.schema(changes.schema).option("basePath", staged).parquet(staged)
+    present = [(r["tbl"], r["dt"]) for r in landed.select("tbl", "dt").distinct().collect()]
+
+    def land(part: tuple[str, str]) -> None:
+        table, day = part
+        rows = landed.where((F.col("tbl") == table) & (F.col("dt") == day)).drop("tbl")
+        sinks.overwrite_partition(rows, out_root, f"ods_{table}_inc", day)
+
+    _in_parallel(land, present)
+    return {day: sorted(t for t, d in present if d == day) for day in days}
+
+
+def land_snapshots(spark: SparkSession, raw_root: str, out_root: str, day: str) -> None:
+    """Land the snapshot lines of ``day`` into ``ods_<tbl>_full/dt=<day>``, empty where a table has none."""
+    lines = snapshot_lines(read_raw(spark, raw_root, "catalog_lines"),
+                           read_raw(spark, raw_root, "cart_lines")).where(F.col("dt") == day)
+    staged = os.path.join(out_root, "_staging", f"snapshots-{day}")
+    lines.write.mode("overwrite").partitionBy("tbl").parquet(staged)
+
+    def land(table: str) -> None:
+        part = os.path.join(staged, f"tbl={table}")
+        rows = spark.read.parquet(part) if sinks.exists(spark, part) else spark.createDataFrame([], "dt string, line string")
+        sinks.overwrite_partition(rows, out_root, f"ods_{table}_full", day)
+
+    _in_parallel(land, list(SNAPSHOT_FIELDS))
+
+
 def land_raw_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
                  zone: str = DEFAULT_ZONE) -> DataFrame:
     """Land business day ``day`` of every raw feed and report row counts.
@@ -171,30 +224,8 @@ def land_raw_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     log_day = stamped_records(log, zone).where(F.col("dt") == day).select("value", "kafka_partition", "kafka_offset", "dt")
     sinks.overwrite_partition(log_day, out_root, "ods_log_inc", day)
 
-    changes = read_raw(spark, raw_root, "db_changes").where(F.col("tbl").isin(*LANDED_CHANGE_TABLES))
-    changes = (changes.withColumn("dt", day_of_epoch(F.col("ts"), "s", zone))
-               .where(F.col("dt") == day)
-               .select("tbl", "type", "ts", "data", "old", "dt"))
-    staged = os.path.join(out_root, "_staging", f"changes-{day}")
-    changes.write.mode("overwrite").partitionBy("tbl").parquet(staged)
-    landed = spark.read.schema(changes.schema).option("basePath", staged).parquet(staged)
-    present = [r["tbl"] for r in landed.select("tbl").distinct().collect()]
-    _in_parallel(lambda table: sinks.overwrite_partition(landed.where(F.col("tbl") == table).drop("tbl"),
-                                                         out_root, f"ods_{table}_inc", day), present)
-
-    lines = snapshot_lines(read_raw(spark, raw_root, "catalog_lines"),
-                           read_raw(spark, raw_root, "cart_lines")).where(F.col("dt") == day)
-    staged_snap = os.path.join(out_root, "_staging", f"snapshots-{day}")
-    lines.write.mode("overwrite").partitionBy("tbl").parquet(staged_snap)
-    def land_snapshot(table: str) -> None:
-        part = os.path.join(staged_snap, f"tbl={table}")
-        if sinks.exists(spark, part):
-            rows = spark.read.parquet(part)
-        else:
-            rows = spark.createDataFrame([], "dt string, line string")
-        sinks.overwrite_partition(rows, out_root, f"ods_{table}_full", day)
-
-    _in_parallel(land_snapshot, list(SNAPSHOT_FIELDS))
+    present = land_changes(spark, raw_root, out_root, [day], zone)[day]
+    land_snapshots(spark, raw_root, out_root, day)
 
     counts = [sinks.read_partition(spark, out_root, "ods_log_inc", day)
               .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("app_log").alias("raw_table"), "row_count")]
@@ -229,12 +260,6 @@ def _widen(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def tsv_line(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Tab-separated text of ``columns`` with NULL written as an empty field."""
-    return df.select(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
-                                         for c in columns]).alias("line"))
-
-
 def import_jdbc_table(spark: SparkSession, url: str, table: str, day: str, out_root: str,
                       properties: dict | None = None, partition_column: str | None = None,
                       lower: int | None = None, upper: int | None = None,
@@ -252,7 +277,7 @@ def import_jdbc_table(spark: SparkSession, url: str, table: str, day: str, out_r
                   .option("lowerBound", lower).option("upperBound", upper)
                   .option("numPartitions", partitions))
     df = _widen(reader.load())
-    lines = tsv_line(df, df.columns)
+    lines = escaped_lines(df, df.columns)
     sinks.overwrite_partition(lines, out_root, f"ods_{table}_full", day)
 
 
@@ -271,27 +296,28 @@ def table_state(db_changes: DataFrame, table: str, day: str, zone: str = DEFAULT
     return latest.where(F.col("type") != DELETE).select(*cols)
 
 
-def import_db_snapshots(spark: SparkSession, db_changes: DataFrame, day: str, out_root: str,
-                        zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Snapshot every change-captured table as of ``day`` into raw TSV partitions.
+def import_db_snapshots(spark: SparkSession, db_changes: DataFrame, catalog_lines: DataFrame, day: str,
+                        out_root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Snapshot every table of the shop database as of ``day`` into ``ods_<table>_full/dt=<day>``.
 
-    The source database is reconstructed from its change log, which stands
-    in for a JDBC connection (see :func:`import_jdbc_table`).  Returns the
-    landed lines as ``(tbl, dt, line)``.
+    Change-captured tables are rebuilt from their change log and catalog
+    tables from their snapshot of that day, which stand in for a database
+    connection (see :func:`import_jdbc_table`).  Lines are escaped, so
+    :func:`~storefront.sources.snapshots.unescaped_fields` gives back every
+    value.  Returns the landed lines as ``(tbl, dt, line)``.
     """
+    states = {table: table_state(db_changes, table, day, zone) for table in LANDED_CHANGE_TABLES}
+    states |= {table: catalog_snapshot(catalog_lines, table, day) for table in CATALOG_TABLES}
+
     def snapshot(table: str) -> None:
-        state = _widen(table_state(db_changes, table, day, zone))
-        cols = [name for name, _ in CHANGE_FIELDS[table]]
-        sinks.overwrite_partition(tsv_line(state, cols), out_root, f"ods_{table}_full", day)
-
-    _in_parallel(snapshot, LANDED_CHANGE_TABLES)
-    landed = []
-    for table in LANDED_CHANGE_TABLES:
-        landed.append(sinks.read_partition(spark, out_root, f"ods_{table}_full", day)
-                      .select(F.lit(table).alias("tbl"), "dt", "line"))
-    out = landed[0]
-    for df in landed[1:]:
-        out = out.unionByName(df)
+        state = _widen(states[table])
+        sinks.overwrite_partition(escaped_lines(state, state.columns), out_root, f"ods_{table}_full", day)
+
+    _in_parallel(snapshot, list(states))
+    out = None
+    for table in states:
+        part = sinks.read_partition(spark, out_root, f"ods_{table}_full", day).select(F.lit(table).alias("tbl"), "dt", "line")
+        out = part if out is None else out.unionByName(part)
     return out
 
 
@@ -314,7 +340,7 @@ def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str,
     their day filters) instead of recomputing it from the raw feeds.
     """
     df = getattr(w, name)
-    if name == "dwd_trade_cart_full":
+    if name in ("dwd_trade_cart_full", "dwd_trade_order_flow_acc"):
         sinks.overwrite_partition(df, out_root, name, w.day)
         back = sinks.read_partition(spark, out_root, name, w.day).drop("dt")
     elif name.startswith("dwd_"):
@@ -349,14 +375,14 @@ def _write_model(spark: SparkSession, w: wh.Warehouse, name: str, out_root: str,
 # Models of one load grouped into layers: a model only reads models of
 # earlier layers, so the models of a layer are written concurrently.
 LAYERS = [
-    ["dim_sku_full", "dim_coupon_full", "dim_activity_full", "dim_province_full"],
+    ["dim_sku_full", "dim_coupon_full", "dim_activity_full", "dim_province_full", "dim_date"],
     ["dwd_trade_cart_add_inc", "dwd_trade_order_detail_inc", "dwd_trade_cancel_detail_inc",
      "dwd_trade_pay_detail_suc_inc", "dwd_trade_order_refund_inc", "dwd_trade_refund_pay_suc_inc",
      "dwd_trade_cart_full", "dwd_tool_coupon_get_inc", "dwd_tool_coupon_order_inc",
      "dwd_tool_coupon_pay_inc", "dwd_interaction_favor_add_inc", "dwd_interaction_comment_inc",
      "dwd_traffic_page_view_inc", "dwd_traffic_start_inc", "dwd_traffic_action_inc",
-     "dwd_traffic_display_inc", "dwd_traffic_error_inc"],
-    ["dwd_user_register_inc", "dwd_user_login_inc"],
+     "dwd_traffic_display_inc", "dwd_traffic_error_inc", "dwd_trade_order_status_log_inc"],
+    ["dwd_user_register_inc", "dwd_user_login_inc", "dwd_trade_order_flow_acc"],
     list(DAILY_SUMMARIES),
     ["dws_trade_user_sku_order_nd", "dws_trade_user_sku_order_refund_nd", "dws_trade_user_order_nd",
      "dws_trade_user_cart_add_nd", "dws_trade_user_payment_nd", "dws_trade_user_order_refund_nd",
@@ -366,7 +392,8 @@ LAYERS = [
     ["ads_traffic_stats_by_channel", "ads_page_path", "ads_user_change", "ads_user_retention",
      "ads_user_stats", "ads_user_action", "ads_new_buyer_stats", "ads_repeat_purchase_by_tm",
      "ads_trade_stats_by_tm", "ads_trade_stats_by_cate", "ads_sku_cart_num_top3_by_cate",
-     "ads_trade_stats", "ads_order_by_province", "ads_coupon_stats", "ads_activity_stats"],
+     "ads_trade_stats", "ads_order_by_province", "ads_coupon_stats", "ads_activity_stats",
+     "ads_sku_bought_together", "ads_sku_conversion_stats"],
 ]
 
 def _write_user_zip_history(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
@@ -423,6 +450,25 @@ def advance_user_zip(spark: SparkSession, w: wh.Warehouse, out_root: str, stagin
     w.__dict__["dim_user_zip"] = sinks.read_table(spark, out_root, "dim_user_zip").drop("dt")
 
 
+def advance_order_flow(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
+    """Write the orders' way as of ``w.day``: only orders with a status change that day are computed anew.
+
+    They read their stored status changes of all days; who placed them is
+    taken from the day before where that is known.
+    """
+    before = sinks.read_partition(spark, out_root, "dwd_trade_order_flow_acc", shift_day(w.day, -1)).drop("dt")
+    log = w.dwd_trade_order_status_log_inc
+    moved = log.where(F.col("date_id") == w.day).select("order_id").distinct()
+    now = facts.order_flow(log.where(F.col("date_id") <= w.day).join(moved, "order_id", "left_semi"),
+                           w.changes("order_info"), w.dictionary)
+    known = before.select(F.col("order_id").alias("_order"), *[F.col(c).alias(f"_{c}") for c in ("user_id", "province_id", "total_amount")])
+    now = now.join(known, F.col("order_id") == F.col("_order"), "left").withColumns(
+        {c: F.coalesce(f"_{c}", c) for c in ("user_id", "province_id", "total_amount")}).select(*before.columns)
+    flow = before.join(moved, "order_id", "left_anti").select(*before.columns).unionByName(now)
+    sinks.overwrite_partition(flow, out_root, "dwd_trade_order_flow_acc", w.day)
+    w.__dict__["dwd_trade_order_flow_acc"] = sinks.read_partition(spark, out_root, "dwd_trade_order_flow_acc", w.day).drop("dt")
+
+
 def advance_to_date(spark: SparkSession, w: wh.Warehouse, out_root: str) -> None:
     """Write the to-date summaries of ``w.day`` from those of the day before plus the day."""
     before = shift_day(w.day, -1)
@@ -460,7 +506,9 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
              export_root: str | None = None) -> DataFrame:
     """Daily load: advance every layer by ``day`` in dependency order, then export.
 
-    Dimensions and facts of the day are written first; the user history and
+    The day's change envelopes and snapshots are landed first; all models that
+    read them take only the landed partitions of the day and the day before.
+    Dimensions and facts of the day are written next; the user history and
     to-date summaries are advanced from the stored state of the day before;
     daily and trailing summaries and reports follow.  Reports are replaced
     for ``day`` and, with ``export_root``, upserted into the serving store by
@@ -468,7 +516,11 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
     """
     catalog = read_raw(spark, raw_root, "catalog_lines")
     first, _ = snapshot_days(catalog)
-    w = wh.Warehouse(spark, raw_root, day=day, bootstrap_day=first)
+    before = shift_day(day, -1)
+    landed = sinks.exists(spark, os.path.join(sinks.table_path(out_root, "ods_order_info_inc"), f"dt={before}"))
+    land_changes(spark, raw_root, out_root, [day] if landed else [before, day])
+    land_snapshots(spark, raw_root, out_root, day)
+    w = LandedWarehouse(spark, raw_root, out_root, day, first)
     # The day's traffic facts need only its own part of the clickstream.
     w.__dict__["records"] = w.records_between(day, day)
     w.__dict__["acting_records"] = w.acting_records_between(day, day)
@@ -478,7 +530,8 @@ def load_day(spark: SparkSession, raw_root: str, out_root: str, day: str,
         if layer[0] == "dws_trade_user_order_td":
             advance_to_date(spark, w, out_root)
             continue
-        _in_parallel(lambda name: _write_model(spark, w, name, out_root, "day"), layer)
+        _in_parallel(lambda name: advance_order_flow(spark, w, out_root) if name == "dwd_trade_order_flow_acc"
+                     else _write_model(spark, w, name, out_root, "day"), layer)
     if export_root is not None:
         export_reports(spark, w, export_root, os.path.join(staging, "export"))
     parts = []

@@ -84,3 +84,8 @@ ads_trade_stats = _model("ads_trade_stats")
 ads_order_by_province = _model("ads_order_by_province")
 ads_coupon_stats = _model("ads_coupon_stats")
 ads_activity_stats = _model("ads_activity_stats")
+ads_sku_bought_together = _model("ads_sku_bought_together")
+ads_sku_conversion_stats = _model("ads_sku_conversion_stats")
+dim_date = _model("dim_date")
+dwd_trade_order_status_log_inc = _model("dwd_trade_order_status_log_inc")
+dwd_trade_order_flow_acc = _model("dwd_trade_order_flow_acc")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storefront.functions.numeric import rate, truncated_mean
 from storefront.functions.text import step_label
 from storefront.functions.time import shift_day
+from storefront.operators.enrich import lookup
 from storefront.operators.horizons import explode_horizons, first_day, unpivot_horizons
 from storefront.operators.metrics import align_metrics, repeat_rate, top_k_per_group
 from storefront.operators.sessions import SLICE_MS, path_steps
@@ -230,7 +231,7 @@ def _side_totals(one_day: DataFrame, trailing: DataFrame, day: str, measure_tota
         aggs1.append(F.sum(f"{measure_total}_1d").cast(MONEY).alias(total_name))
         aggsn.append(F.sum(measure_total).cast(MONEY).alias(total_name))
     aggs1 += [F.sum(f"{measure_count}_1d").cast("bigint").alias(count_name),
-              F.count(F.lit(1)).alias(user_name)]
+              F.count_if(F.col(f"{measure_count}_1d") > 0).alias(user_name)]
     aggsn += [F.sum(measure_count).cast("bigint").alias(count_name),
               F.count_if(F.col(measure_count) > 0).alias(user_name)]
     d1 = (one_day.where(F.col("dt") == day).agg(*aggs1)
@@ -280,3 +281,46 @@ def activity_stats(activity_nd: DataFrame, day: str) -> DataFrame:
     return activity_nd.select(_dt(day), "activity_id", "activity_name", "start_date",
                               rate(F.col("activity_reduce_amount_30d"), F.col("original_amount_30d"))
                               .alias("reduce_rate"))
+
+
+def sku_conversion_stats(facts: dict[str, DataFrame], skus: DataFrame, day: str) -> DataFrame:
+    """Per horizon and SKU: how many rows each fact has, to see where shoppers drop out.
+
+    ``facts`` maps each count's name to the fact's ``sku_id`` and ``date_id``.
+    All facts are stacked and counted per SKU and day first, so the horizons
+    repeat only these counts.
+    """
+    stacked = None
+    for name, rows in facts.items():
+        rows = rows.where(F.col("sku_id").isNotNull() & F.col("date_id").between(first_day(day, 30), day))
+        rows = rows.select("sku_id", "date_id", F.lit(name).alias("fact"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    daily = stacked.groupBy("sku_id", "date_id").agg(*[F.count_if(F.col("fact") == name).alias(name) for name in facts])
+    counts = explode_horizons(daily, "date_id", day).groupBy("recent_days", "sku_id").agg(*[F.sum(name).alias(name) for name in facts])
+    named = lookup(counts, skus, "sku_id", "id", {"sku_name": "sku_name"})
+    return named.select(_dt(day), "recent_days", "sku_id", "sku_name", *facts)
+
+
+def sku_bought_together(lines: DataFrame, day: str, k: int = 10, days: int = 30) -> DataFrame:
+    """For each SKU, the ``k`` others most often bought in the same order, ties included.
+
+    ``lift`` compares the pair's orders with those to expect if both SKUs were
+    bought independently.  Pairs are counted once and turned around afterwards;
+    they combine within each task, so a popular SKU doesn't gather in one.
+    """
+    bought = (lines.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull()
+                          & F.col("date_id").between(first_day(day, days), day)).select("order_id", "sku_id").distinct())
+    orders = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
+    total = bought.agg(F.count_distinct("order_id")).scalar()
+    one, two = bought.alias("one"), bought.alias("two")
+    pairs = (one.join(two, (F.col("one.order_id") == F.col("two.order_id")) & (F.col("one.sku_id") < F.col("two.sku_id")))
+             .groupBy(F.col("one.sku_id").alias("a"), F.col("two.sku_id").alias("b")).agg(F.count(F.lit(1)).alias("pair_order_count")))
+    both = F.array(F.struct(F.col("a").alias("sku_id"), F.col("b").alias("other_sku_id")),
+                   F.struct(F.col("b").alias("sku_id"), F.col("a").alias("other_sku_id")))
+    top = top_k_per_group(pairs.select("pair_order_count", F.inline(both)), ["sku_id"], "pair_order_count", k)
+    own = orders.select(F.col("sku_id").alias("_own"), F.col("n").alias("order_count"))
+    other = orders.select(F.col("sku_id").alias("_other"), F.col("n").alias("_other_count"))
+    df = top.join(own, F.col("sku_id") == F.col("_own")).join(other, F.col("other_sku_id") == F.col("_other"))
+    pair, expected = F.col("pair_order_count").cast("double"), F.col("order_count").cast("double") * F.col("_other_count")
+    return df.select(_dt(day), "sku_id", "other_sku_id", "pair_order_count", "order_count",
+                     (pair / F.col("order_count")).alias("pair_share"), (pair * total / expected).alias("lift"), "rk")

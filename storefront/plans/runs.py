@@ -34,6 +34,14 @@ def parse_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return cart.select("dt", *cols)
 
 
+def parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed clickstream records of the raw log topic, read back from their day partitions."""
+    tune(spark)
+    out = fresh_dir(spark, "log-records")
+    records = sinks.read_table(spark, out, jobs.parse_log_lines(read_raw(spark, root, "log_lines"), out))
+    return records.select("dt", *[c for c in records.columns if c != "dt"])
+
+
 def cdc_bootstrap_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Bootstrap envelopes of the cart snapshot taken when change capture was seeded."""
     tune(spark)
@@ -68,11 +76,11 @@ def load_raw_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_db_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot every change-captured table as of the business date into raw TSV lines."""
+    """Snapshot every table of the shop database as of the business date into escaped lines."""
     tune(spark)
     _, last = _days(spark, root)
-    return jobs.import_db_snapshots(spark, read_raw(spark, root, "db_changes"), last,
-                                    fresh_dir(spark, "import"))
+    return jobs.import_db_snapshots(spark, read_raw(spark, root, "db_changes"), read_raw(spark, root, "catalog_lines"),
+                                    last, fresh_dir(spark, "import"))
 
 
 def land_app_log_stream(spark: SparkSession, root: str) -> DataFrame:

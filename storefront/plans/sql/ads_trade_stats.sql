@@ -128,7 +128,7 @@ rw as (
   from r1, d where dt <= d.day and dt >= strftime(cast(d.day as date) - interval 29 day, '%Y-%m-%d') group by user_id
 ),
 os as (
-  select 1 as n, cast(sum(order_total_amount_1d) as decimal(16,2)) as amt, cast(sum(order_count_1d) as bigint) as cnt, count(*) as users
+  select 1 as n, cast(sum(order_total_amount_1d) as decimal(16,2)) as amt, cast(sum(order_count_1d) as bigint) as cnt, count(*) filter (where order_count_1d > 0) as users
   from o1, d where o1.dt = d.day
   union all
   select 7, cast(sum(amt7) as decimal(16,2)), cast(sum(cnt7) as bigint), count(*) filter (where cnt7 > 0) from ow having count(*) > 0

@@ -96,6 +96,10 @@ class Warehouse:
             self._changes[table] = table_changes(self.raw("db_changes"), table, self.zone)
         return self._changes[table]
 
+    def captured(self, table: str) -> DataFrame:
+        """Change envelopes of ``table`` as delivered, for models that keep one row per id anyway."""
+        return table_changes(self.raw("db_changes"), table, self.zone, copies=True)
+
     @cached_property
     def dictionary(self) -> DataFrame:
         return self.snapshot("base_dic")
@@ -164,7 +168,9 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dims.calendar(self.spark, shift_day(self.day, -365), self.day)
+        """Every day of the business date's year."""
+        year = self.day[:4]
+        return dims.calendar(self.raw("holidays"), f"{year}-01-01", f"{year}-12-31")
 
     @cached_property
     def bootstrap_users(self) -> DataFrame:
@@ -218,8 +224,8 @@ class Warehouse:
     @cached_property
     def order_lines(self) -> DataFrame:
         """Order line fact with the capture day of each line kept."""
-        c = self.changes
-        return facts.order_lines(c("order_detail"), c("order_info"), c("order_detail_activity"),
+        c = self.captured
+        return facts.order_lines(c("order_detail"), self.changes("order_info"), c("order_detail_activity"),
                                  c("order_detail_coupon"), self.dictionary)
 
     @cached_property
@@ -246,6 +252,14 @@ class Warehouse:
         return facts.refund_payouts(self.changes("refund_payment"), self.changes("order_info"),
                                     self.changes("order_refund_info"), self.dictionary)
 
+    @cached_property
+    def dwd_trade_order_status_log_inc(self) -> DataFrame:
+        return facts.order_status_changes(self.captured("order_status_log"), self.dictionary)
+
+    @cached_property
+    def dwd_trade_order_flow_acc(self) -> DataFrame:
+        return facts.order_flow(self.dwd_trade_order_status_log_inc, self.changes("order_info"), self.dictionary)
+
     @cached_property
     def dwd_trade_cart_add_inc(self) -> DataFrame:
         return facts.cart_additions(self.changes("cart_info"), self.dictionary, self.day)
@@ -256,7 +270,7 @@ class Warehouse:
 
     @cached_property
     def dwd_tool_coupon_get_inc(self) -> DataFrame:
-        return facts.coupon_claims(self.changes("coupon_use"))
+        return facts.coupon_claims(self.captured("coupon_use"))
 
     @cached_property
     def dwd_tool_coupon_order_inc(self) -> DataFrame:
@@ -268,11 +282,11 @@ class Warehouse:
 
     @cached_property
     def dwd_interaction_favor_add_inc(self) -> DataFrame:
-        return facts.favourites(self.changes("favor_info"))
+        return facts.favourites(self.captured("favor_info"))
 
     @cached_property
     def dwd_interaction_comment_inc(self) -> DataFrame:
-        return facts.reviews(self.changes("comment_info"), self.dictionary)
+        return facts.reviews(self.captured("comment_info"), self.dictionary)
 
     # --------------------------------------------------------- summaries
 
@@ -459,17 +473,39 @@ class Warehouse:
     def ads_activity_stats(self) -> DataFrame:
         return rep.activity_stats(self.dws_trade_activity_order_nd, self.day)
 
+    @cached_property
+    def ads_sku_bought_together(self) -> DataFrame:
+        return rep.sku_bought_together(self.dwd_trade_order_detail_inc, self.day)
+
+    @cached_property
+    def ads_sku_conversion_stats(self) -> DataFrame:
+        # Stored facts where a load has written them; else only the 30 days are read.
+        recent = self.records_between(shift_day(self.day, -29), self.day)
+        views = self.__dict__.get("dwd_traffic_page_view_inc") or facts.viewed_pages(recent, self.zone)
+        displays = self.__dict__.get("dwd_traffic_display_inc") or facts.displays(recent, self.dim_province_full, self.zone)
+        return rep.sku_conversion_stats({
+            "display_count": displays.where("display_item_type = 'sku_id'").withColumnRenamed("display_item", "sku_id"),
+            "detail_view_count": views.where("page_id = 'good_detail' and page_item_type = 'sku_id'")
+                                      .withColumnRenamed("page_item", "sku_id"),
+            "favor_count": self.dwd_interaction_favor_add_inc,
+            "cart_add_count": self.dwd_trade_cart_add_inc,
+            "order_count": self.dwd_trade_order_detail_inc,
+            "payment_count": self.dwd_trade_pay_detail_suc_inc,
+            "refund_count": self.dwd_trade_order_refund_inc,
+        }, self.dim_sku_full, self.day)
+
 
 # Model attributes by layer, in the order a full load builds them.
 DIMENSIONS = ["dim_sku_full", "dim_coupon_full", "dim_activity_full", "dim_province_full",
-              "dim_user_zip"]
+              "dim_user_zip", "dim_date"]
 FACTS = ["dwd_trade_cart_add_inc", "dwd_trade_order_detail_inc", "dwd_trade_cancel_detail_inc",
          "dwd_trade_pay_detail_suc_inc", "dwd_trade_order_refund_inc",
          "dwd_trade_refund_pay_suc_inc", "dwd_trade_cart_full", "dwd_tool_coupon_get_inc",
          "dwd_tool_coupon_order_inc", "dwd_tool_coupon_pay_inc", "dwd_interaction_favor_add_inc",
          "dwd_interaction_comment_inc", "dwd_traffic_page_view_inc", "dwd_traffic_start_inc",
          "dwd_traffic_action_inc", "dwd_traffic_display_inc", "dwd_traffic_error_inc",
-         "dwd_user_register_inc", "dwd_user_login_inc"]
+         "dwd_user_register_inc", "dwd_user_login_inc", "dwd_trade_order_status_log_inc",
+         "dwd_trade_order_flow_acc"]
 SUMMARIES = ["dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_refund_1d",
              "dws_trade_user_order_1d", "dws_trade_user_cart_add_1d", "dws_trade_user_payment_1d",
              "dws_trade_user_order_refund_1d", "dws_trade_province_order_1d",
@@ -484,4 +520,5 @@ REPORTS = ["ads_traffic_stats_by_channel", "ads_page_path", "ads_user_change",
            "ads_user_retention", "ads_user_stats", "ads_user_action", "ads_new_buyer_stats",
            "ads_repeat_purchase_by_tm", "ads_trade_stats_by_tm", "ads_trade_stats_by_cate",
            "ads_sku_cart_num_top3_by_cate", "ads_trade_stats", "ads_order_by_province",
-           "ads_coupon_stats", "ads_activity_stats"]
+           "ads_coupon_stats", "ads_activity_stats", "ads_sku_bought_together",
+           "ads_sku_conversion_stats"]

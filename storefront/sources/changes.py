@@ -45,17 +45,20 @@ def row_image(data: str, table: str) -> list:
 
 
 def table_changes(db_changes: DataFrame, table: str, zone: str = DEFAULT_ZONE,
-                  types: tuple[str, ...] | None = None) -> DataFrame:
+                  types: tuple[str, ...] | None = None, copies: bool = False) -> DataFrame:
     """Distinct envelopes of one table with the row image parsed into columns.
 
     Adds ``ts_day`` and ``ts_time``, the local day and time of the commit.
     Envelopes without ``ts`` are kept with NULL day; callers that order or
-    date changes drop them.
+    date changes drop them.  With ``copies`` redelivered envelopes stay, which
+    saves comparing whole row images where a later step drops them anyway.
     """
     env = db_changes.where(F.col("tbl") == table)
     if types is not None:
         env = env.where(F.col("type").isin(*types))
-    env = distinct_envelopes(env.select("database", "tbl", "type", "ts", "data", "old"))
+    env = env.select("database", "tbl", "type", "ts", "data", "old")
+    if not copies:
+        env = distinct_envelopes(env)
     env = env.withColumn("_row", F.from_json(F.col("data"), row_image_schema(table)))
     return env.select(
         F.col("type"),

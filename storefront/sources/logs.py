@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.time import DEFAULT_ZONE, day_of_epoch
+from storefront.schemas import APP_LOG_SCHEMA
 
 UNKNOWN_DAY = "unknown"
 
@@ -60,3 +61,14 @@ def stamped_records(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return (parsed.where(is_json_object(F.col("value"), F.col("_json")))
             .withColumn("dt", event_day(F.col("value"), zone, parsed=F.col("_json")))
             .drop("_json"))
+
+
+def typed_records(lines: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Valid log lines as clickstream records, with ``dt`` and the line's place in the topic.
+
+    Fields bind by name.  A value that doesn't fit its field's type, such as a quoted number for a time,
+    leaves that field NULL and the rest of the record as it is.
+    """
+    record = F.from_json(F.col("value"), APP_LOG_SCHEMA)
+    return (stamped_records(lines, zone).withColumn("_record", record)
+            .select("dt", "kafka_partition", "kafka_offset", "_record.*"))

@@ -5,6 +5,7 @@
 ``db_changes``     change envelopes of the shop database
 ``cart_lines``     daily cart snapshot lines (tab-separated)
 ``catalog_lines``  daily snapshot lines of the fourteen catalog tables
+``holidays``       public holidays of the shop's calendar
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RAW_TABLES = ("app_log", "log_lines", "db_changes", "cart_lines", "catalog_lines")
+RAW_TABLES = ("app_log", "log_lines", "db_changes", "cart_lines", "catalog_lines", "holidays")
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:

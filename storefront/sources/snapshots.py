@@ -55,3 +55,40 @@ def cart_snapshot(cart_lines: DataFrame, day: str | None = None) -> DataFrame:
     if day is None:
         return parse_lines(cart_lines, "cart_info")
     return cart_lines.where(F.col("dt") == day).select(*parse_fields(F.col("line"), "cart_info"))
+
+
+# What stands for a missing value, and for characters that would end a field or a line.
+NULL_FIELD = "\\N"
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def escaped_lines(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` as one tab-separated ``line`` per row, from which every value can be read back.
+
+    Backslashes, tabs and line ends within a value are escaped with a
+    backslash; NULL is ``\\N``, which differs from an empty text.
+    """
+    def field(name: str) -> Column:
+        text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\\\"))
+        for plain, escaped in ESCAPES.items():
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        return F.coalesce(text, F.lit(NULL_FIELD))
+
+    return df.select(F.concat_ws("\t", *[field(c) for c in columns]).alias("line"))
+
+
+def unescaped_fields(line: Column, names: list[str]) -> list[Column]:
+    """The values of a line written by :func:`escaped_lines`, as text."""
+    def plain(part: Column) -> Column:
+        for char, escaped in ESCAPES.items():
+            part = F.replace(part, F.lit(escaped), F.lit(char))
+        return part
+
+    fields = F.split(line, "\t", -1)
+    out = []
+    for at, name in enumerate(names):
+        raw = F.get(fields, at)
+        # Escaped backslashes separate parts in which a backslash always starts another escape.
+        text = F.array_join(F.transform(F.split(raw, r"\\\\", -1), plain), "\\")
+        out.append(F.when(raw != NULL_FIELD, text).alias(name))
+    return out

@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from storefront.session import tune
-from storefront.sources.logs import event_day, is_json_object, stamped_records
+from storefront.sources.logs import event_day, is_json_object, stamped_records, typed_records
 
 # Lines made up for the test: valid records, and broken ones of each kind.
 LINES = [
@@ -66,3 +66,26 @@ def test_one_object_per_line_with_any_white_space_around(spark):
     lines = ['{"ts":1706543999999}{"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1}] {"ts":2}', '\t{"ts":1706543999999}\n', '{"ts":1780000000000000000}']
     rows = stamped_records(spark.createDataFrame([(x,) for x in lines], "value string")).collect()
     assert {(r["value"], r["dt"]) for r in rows} == {(lines[3], "2024-01-29"), (lines[4], "unknown")}
+
+
+def test_records_bind_by_name_and_lose_only_bad_fields(spark):
+    tune(spark)
+    # Lines made up for the test.
+    lines = [
+        '{"ts":1706543999999,"extra":{"a":1},"common":{"uid":7,"mid":" m\\u00e91\\n","ar":null},"page":{},"actions":[],"displays":null}',
+        '{"ts":"1706543999999","common":{"mid":"m2"},"start":{"entry":"icon","loading_time":"12","open_ad_id":9223372036854775807,"open_ad_ms":1.5,"open_ad_skip_ms":99999999999999999999}}',
+        '{"actions":[{"action_id":"a","ts":"5"},{"ts":6,"item":12345678901234567890},null],"displays":[{"order":3}],"err":{"error_code":4,"msg":"x"},"ts":1706544000000}',
+        '{"common":"none","page":{"page_id":"home","during_time":1200},"err":[],"ts":1706544000000}',
+        '{"common":{"mid":"cut off"',
+    ]
+    rows = typed_records(spark.createDataFrame([(x, 1, i) for i, x in enumerate(lines)], "value string, kafka_partition int, kafka_offset long"))
+    assert rows.columns == ["dt", "kafka_partition", "kafka_offset", "common", "page", "actions", "displays", "start", "err", "ts"]
+    a, b, c, d = (r.asDict(recursive=True) for r in rows.orderBy("kafka_offset").collect())
+    assert a["common"]["uid"] == "7" and a["common"]["mid"] == " mé1\n" and a["common"]["ar"] is None
+    assert a["page"] == dict.fromkeys(["during_time", "item", "item_type", "last_page_id", "page_id", "source_type"])
+    assert (a["actions"], a["displays"], a["start"], a["ts"], a["dt"]) == ([], None, None, 1706543999999, "2024-01-29")
+    assert b["ts"] is None and b["dt"] == "unknown" and b["common"]["mid"] == "m2"
+    assert b["start"] == {"entry": "icon", "loading_time": None, "open_ad_id": 2**63 - 1, "open_ad_ms": None, "open_ad_skip_ms": None}
+    assert [x and (x["action_id"], x["item"], x["ts"]) for x in c["actions"]] == [("a", None, None), (None, "12345678901234567890", 6), None]
+    assert c["displays"][0]["order"] == "3" and c["err"] == {"error_code": 4, "msg": "x"} and c["ts"] == 1706544000000
+    assert d["common"] is None and d["page"]["during_time"] == "1200" and d["err"] is None and d["ts"] == 1706544000000
