@@ -25,6 +25,8 @@ from storefront.llm.words import parts
 ENGLISH_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes stand as the characters from here on: letters that sentencepiece treats like any other.
 FIRST_CHARACTER = 0x4E00
+# A character of no piece keeps words apart that are encoded together, this many at once.
+SEPARATOR, TOGETHER = chr(FIRST_CHARACTER + 256), 2000
 # Distinct pieces of text whose ids a task remembers; it then starts anew, which changes its speed only.
 HELD = 500_000
 # Protocol buffer wire types, and the numbers of the model file's fields, types and model kinds.
@@ -115,23 +117,29 @@ class Coder:
         self.held: dict[bytes, int] = {}
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` end to end, and each word's number of ids."""
+        names, ids, sizes = shown(words), [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for lo in range(0, len(names), TOGETHER):
+            got = np.array(self.model.encode(SEPARATOR.join(names[lo:lo + TOGETHER])), np.int32)
+            between = np.nonzero(got == len(self.bytes))[0]
+            sizes.append(np.diff(np.concatenate([[-1], between, [len(got)]])) - 1)
+            ids.append(np.delete(got, between))
+        return np.concatenate(ids), np.concatenate(sizes)
+
     def _learn(self, new: list[bytes]) -> None:
         """Remember the ids of more parts of texts, each one or several words."""
         one = pc.match_substring_regex(pa.array(new, pa.large_binary()).cast(pa.large_string()), ONE_WORD).to_pylist()
         cut = [[part] if single else [w.encode() for w in self.split.findall(part.decode())] for part, single in zip(new, one)]
         words = [w for some in cut for w in some]
         # A word that is a piece itself needs no merging.
-        ids = [self.whole.get(w) for w in words]
-        rest = [i for i, x in enumerate(ids) if x is None]
-        merged = self.model.encode(shown([words[i] for i in rest]), num_threads=1)
-        sizes = np.ones(len(words), np.int64)
-        sizes[rest] = np.fromiter(map(len, merged), np.int64, len(rest))
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        found = np.zeros(ends[-1], np.int32)
-        found[ends[:-1]] = np.array([x or 0 for x in ids], np.int32)
-        several = np.zeros(len(words), bool)
-        several[rest] = True
-        found[np.repeat(several, sizes)] = np.fromiter((t for x in merged for t in x), np.int32, sizes[rest].sum())
+        ids = np.array([self.whole.get(w, -1) for w in words], np.int32)
+        merged, sizes = self._merge([words[i] for i in np.nonzero(ids < 0)[0]])
+        count = np.ones(len(words), np.int64)
+        count[ids < 0] = sizes
+        found = np.repeat(ids, count)
+        found[found < 0] = merged
+        ends = np.concatenate([[0], np.cumsum(count)])
         self.held.update(zip(new, range(len(self.held), len(self.held) + len(new))))
         self.ids = np.concatenate([self.ids, found])
         self.starts = np.concatenate([self.starts, self.starts[-1] + ends[np.cumsum(list(map(len, cut)))]])
@@ -175,18 +183,23 @@ def coder(path: str) -> Coder:
     return Coder(path)
 
 
-def encode(texts: DataFrame, ranks_path: str, column: str = "text", into: str = "ids") -> DataFrame:
+def encode(texts: DataFrame, ranks_path: str, column: str = "text", into: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of ``column`` as array ``into``, which replaces a column of that name.
 
-    The whole text is encoded, without special tokens; null and empty texts have no ids.
+    The whole text is encoded, without special tokens; null and empty texts have no ids.  With ``decoded``,
+    a binary column of that name gets what the ids decode to, to check them while they are at hand.
     """
-    @F.arrow_udf("array<int>")
-    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    kind = f"ids:array<int>{',decoded:binary' if decoded else ''}"
+
+    @F.arrow_udf(f"struct<{kind}>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())),
-                                    *(coder(ranks_path).encode(some) for _, some in parts(batch))])
+            ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(coder(ranks_path).encode(some) for _, some in parts(batch))])
+            back = [coder(ranks_path).decode(ids)] if decoded else []
+            yield pa.StructArray.from_arrays([ids, *back], ["ids", "decoded"][:1 + len(back)])
 
-    return in_batches(texts).withColumn(into, ids.asNondeterministic()(column))
+    added = {into: F.col("_coded.ids")} | ({decoded: F.col("_coded.decoded")} if decoded else {})
+    return in_batches(texts).withColumn("_coded", code.asNondeterministic()(column)).withColumns(added).drop("_coded")
 
 
 def decode(coded: DataFrame, ranks_path: str, column: str = "ids", into: str = "decoded") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from storefront.llm.byte_bpe import ENGLISH_SPLIT, decode, encode, read_ranks
 
@@ -26,6 +27,8 @@ def test_ids_equal_the_reference_encoder_and_decode_to_the_text(spark, reference
     rows = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "id int, text string, ids string")
     found = decode(encode(rows, PATH), PATH).collect()
     assert len(found) == len(texts)
+    at_once = encode(rows, PATH, decoded="text").select("id", "ids", F.col("text").alias("decoded")).collect()
+    assert {tuple(r) for r in ((r["id"], tuple(r["ids"]), r["decoded"]) for r in at_once)} == {(r["id"], tuple(r["ids"]), r["decoded"]) for r in found}
     for r in found:
         assert r["ids"] == reference.encode_ordinary(r["text"] or "")
         assert r["decoded"] == (r["text"] or "").encode()
