@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storefront.llm.staging import staged
+from storefront.llm.staging import row_key, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHUFFLE_BUCKETS = 1024
@@ -95,8 +95,13 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes: in
     return plan.withColumn("taken", F.col("copies") * F.col("size")).drop("_sent")
 
 
-def take(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``documents``, each as often as ``plan`` (from :func:`mix`) takes it."""
-    copies = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+def take(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes: int = 3, seed: int = 42) -> DataFrame:
+    """The rows of ``documents``, each as often as their mix (see :func:`mix`) takes it.
+
+    Rows with a null or repeated doc_id are documents of their own; equal rows are taken equally often.
+    """
+    key = row_key(documents)
+    plan = mix(documents.select(key.alias("doc_id"), "source", "text"), weights, passes, seed)
+    copies = plan.where("copies > 0").groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
     times = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return documents.join(copies, "doc_id").select(*documents.columns, times).drop("_copy")
+    return documents.join(copies, key.eqNullSafe(F.col("_key"))).select(*documents.columns, times).drop("_copy")

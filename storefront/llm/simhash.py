@@ -14,13 +14,12 @@ import itertools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.llm.components import connected_components
-from storefront.llm.staging import in_batches, staged
+from storefront.llm.staging import in_batches, row_key, staged
 
 SEED = 42
 # The largest number of fingerprints that one task compares; longer lists go by blocks.
@@ -117,23 +116,38 @@ def near_links(prints: DataFrame, bits: int = 4) -> DataFrame:
     dealt = (listed.join(blocks, ["list", "bytes"]).select("list", "bytes", "fingerprint", F.explode(meets).alias("pair"))
              .select("fingerprint", F.xxhash64("list", "bytes", "pair.a", "pair.b").alias("task")))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by task; a task can go on in the next batch.
-        held = None
+        held = np.zeros((2, 0), np.int64)
         for batch in itertools.chain(batches, [None]):
-            rows = batch if held is None else held if batch is None else pd.concat([held, batch])
-            if rows is None or not len(rows):
-                continue
-            task, value = rows["task"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
+            new = [c.to_numpy() for c in batch.select(["task", "fingerprint"]).columns] if batch else np.zeros((2, 0), np.int64)
+            task, value = rows = np.concatenate([held, new], axis=1)
             cuts = [0, *(np.nonzero(np.diff(task))[0] + 1), len(task)]
             if batch is not None:
-                held = rows.iloc[cuts[-2]:]
+                held = rows[:, cuts[-2]:]
                 cuts.pop()
+            value = np.ascontiguousarray(value).view(np.uint64)
             found = [x for lo, hi in zip(cuts[:-1], cuts[1:]) if hi - lo > 1 for x in _links(value[lo:hi], bits)]
             if found:
-                yield pd.DataFrame(np.array(found, np.int64), columns=["src", "dst"])
+                src, dst = np.array(found, np.int64).T
+                yield pa.record_batch({"src": pa.array(src), "dst": pa.array(dst)})
 
-    return dealt.repartition("task").sortWithinPartitions("task").mapInPandas(compare, "src bigint, dst bigint").distinct()
+    return dealt.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "src bigint, dst bigint").distinct()
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
+    """One row of each group of near copies (see :func:`near_duplicates`): that with the smallest doc_id.
+
+    Rows with a null or repeated doc_id are told apart by all their columns.
+    """
+    key = row_key(documents)
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle, bits)
+    first = staged(groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("_n")), "first-copies")
+    kept = documents.join(first, key.eqNullSafe(F.col("_key")))
+    # Only rows that repeat in every column are still there more than once.
+    once = kept.where("_n = 1").select(documents.columns)
+    repeated = first.where("_n > 1")
+    return once if repeated.isEmpty() else once.unionByName(kept.where("_n > 1").select(documents.columns).distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:

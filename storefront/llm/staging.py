@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from storefront.session import fresh_dir
 
@@ -17,6 +18,14 @@ def in_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
+def row_key(documents: DataFrame) -> Column:
+    """Tells rows apart whose ``doc_id`` is null or repeated; only equal rows share a key.
+
+    Keys order by doc_id, null last.
+    """
+    return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*documents.columns))
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once into the cluster's shared work folder and read it back.
 

@@ -64,7 +64,10 @@ def test_mix_comes_near_its_targets(spark):
     for _, source in got.groupby(got["source"].fillna("-")):
         assert abs(source["taken"].sum() - source["target"].iloc[0]) <= 12
     assert sorted(map(tuple, plan.collect()), key=repr) == sorted(map(tuple, mix(docs).collect()), key=repr)
-    assert take(docs, plan).columns == docs.columns
+    assert take(docs).columns == docs.columns
+    rows = [(1, "a", "x y"), (1, "a", "other words"), (None, "a", "no id"), (None, "a", "nor this one"), (2, None, "z"), (3, "a", None)]
+    taken = take(spark.createDataFrame(rows, docs.schema), weights=(1,), passes=1)
+    assert sorted(map(tuple, taken.collect()), key=repr) == sorted(rows[:5], key=repr)
     assert mix(docs.where("false")).count() == 0
 
 
