@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections.abc import Generator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from storefront.llm.staging import in_batches
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
-                   r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
+                   r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr br".split())
@@ -101,7 +102,20 @@ def read_page(page: str | None) -> tuple[Node, list[tuple[int, bool, bool, str]]
 
 def write_tree(node: Node) -> str:
     """A tree as text: a name, then its children in brackets."""
-    return node.name + ("(" + " ".join(map(write_tree, node.children)) + ")" if node.children else "")
+    out, todo = [], [node]
+    while todo:
+        part = todo.pop()
+        if isinstance(part, str):
+            out.append(part)
+            continue
+        out.append(part.name)
+        if part.children:
+            # Children and the signs between them, last one first.
+            todo.append(")")
+            for child in reversed(part.children):
+                todo += [child, " "]
+            todo[-1] = "("
+    return "".join(out)
 
 
 def read_tree(text: str) -> Node:
@@ -125,18 +139,41 @@ def read_tree(text: str) -> Node:
     return top.children[0]
 
 
-def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the most node pairs that keep names, ancestors and order, with the pairs."""
-    if a.name != b.name:
-        return 0, []
-    best = [[(0, [])] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+def _match(a: Node, b: Node) -> Generator[tuple[Node, Node], tuple, tuple]:
+    """Match two trees of one name, asking for the matches of their children: the number of pairs, and the pairs nested."""
+    best = [[(0, ())] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
     for i, x in enumerate(a.children, 1):
         for j, y in enumerate(b.children, 1):
-            n, pairs = match_trees(x, y)
+            n, pairs = (yield x, y) if x.name == y.name else (0, ())
             corner = best[i - 1][j - 1]
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], (corner[0] + n, corner[1] + pairs), key=lambda m: m[0])
+            best[i][j] = max(best[i - 1][j], best[i][j - 1], (corner[0] + n, (corner[1], pairs)), key=lambda m: m[0])
     n, pairs = best[-1][-1]
-    return n + 1, [(a.at, b.at), *pairs]
+    return n + 1, ((a.at, b.at), pairs)
+
+
+def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[int, int]]]:
+    """Simple tree matching: the most node pairs that keep names, ancestors and order, with the pairs.
+
+    Open matches wait in a list instead of in nested calls, so trees may be of any depth.
+    """
+    if a.name != b.name:
+        return 0, []
+    waiting, answer = [_match(a, b)], None
+    while waiting:
+        try:
+            waiting.append(_match(*waiting[-1].send(answer)))
+            answer = None
+        except StopIteration as done:
+            waiting.pop()
+            answer = done.value
+    pairs, todo = [], [answer[1]]
+    while todo:
+        part = todo.pop()
+        if part and isinstance(part[0], int):
+            pairs.append(part)
+        else:
+            todo.extend(part)
+    return answer[0], pairs
 
 
 @functools.lru_cache(maxsize=10_000)

@@ -1,6 +1,8 @@
 """URL verdicts and page texts on pages made up for the test."""
 
-from storefront.llm.extraction import extract_text, main_text, match_trees, read_tree
+import time
+
+from storefront.llm.extraction import extract_text, main_text, match_trees, read_tree, write_tree
 from storefront.llm.urls import Rule, judge_urls
 
 RULES = [Rule("allow", "org/"), Rule("block", "example.org/es/")]
@@ -46,6 +48,23 @@ def test_the_wrapper_decides_beside_and_inside_articles(spark):
         100 + i: f"Story {i}" for i in range(8)} | {200: "\n\n".join(["Refrain"] * 5)}
 
 
+def test_deep_and_broken_pages_do_not_stop_the_others(spark):
+    deep = "<div>" * 10_000 + "<p>Deep {0}</p>"
+    rows = [(i, "http://deep.example/", deep.format(i)) for i in range(5)]
+    rows += [(10, "http://deep.example/", "<div><p>Flat</p></div>"), (11, "http://q.example/", "<p>Before</p>" + "<a b=\"" * 4000),
+             (12, "http://q.example/", "</i></div>" * 20_000 + "<p>After</p>")]
+    start = time.time()
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: got[i] for i in (*range(5), 10, 12)} == {i: f"Deep {i}" for i in range(5)} | {10: "Flat", 12: "After"}
+    assert got[11].startswith("Before") and time.time() - start < 60
+
+
+def test_written_trees_read_back():
+    for tree in ("a", "a(b)", "a(b c(d e(f)) g)"):
+        assert write_tree(read_tree(tree)) == tree
+
+
 def test_trees_match_in_order():
+    assert sorted(match_trees(read_tree("a(b c(d) e)"), read_tree("a(c(d) b e)"))[1]) == [(0, 0), (2, 1), (3, 2), (4, 4)]
     assert match_trees(read_tree("a(b c(d) e)"), read_tree("a(c(d) b e)"))[0] == 4
     assert match_trees(read_tree("a"), read_tree("b"))[0] == 0
