@@ -6,7 +6,7 @@ import datetime
 import decimal
 import os
 
-RAW = ("app_log", "log_lines", "db_changes", "cart_lines", "catalog_lines")
+RAW = ("app_log", "log_lines", "db_changes", "cart_lines", "catalog_lines", "holidays")
 
 
 def duckdb_views(root: str):

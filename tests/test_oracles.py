@@ -45,7 +45,8 @@ def test_session_models_on_larger_tables(spark, data_dir, name):
 ODD_CHECKED = ["dim_province_full", "dim_sku_full", "dim_coupon_full", "dim_activity_full",
                "dim_user_zip", "dwd_traffic_page_view_inc", "dwd_trade_order_detail_inc",
                "dwd_trade_refund_pay_suc_inc", "dws_user_user_login_td", "ads_order_by_province",
-               "ads_trade_stats_by_cate"]
+               "ads_trade_stats_by_cate", "dim_date", "dwd_trade_order_status_log_inc",
+               "dwd_trade_order_flow_acc", "ads_sku_bought_together"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKED)
