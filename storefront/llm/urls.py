@@ -2,11 +2,12 @@
 
 Two Markov models of variable order learn how accepted and rejected URLs are written.  A URL that no rule
 covers is blocked if the rejected model explains its characters better, by more than a margin that
-nearly all accepted URLs keep.
+nearly all accepted URLs of hosts held out from training keep.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,11 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storefront.llm.staging import staged
+
 # Letters, one digit for all, common marks, and one sign for anything else: 32 in all.
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0./-_~"
 ORDER = 4
-# Words in a host that show its subject; such pages are rejected examples, whatever a rule says.
-REJECTED_WORDS = ("adult", "porn", "xxx", "casino", "bets", "gambl", "pills", "viagra", "spam", "ads-", "track")
+# Words of a host name that show its subject; such pages are rejected examples, whatever a rule says.
+REJECTED_WORDS = ("adult", "porn", "xxx", "casino", "bets", "gambling", "pills", "viagra", "spam", "ads")
+# Kinds of examples; one in HELD_OUT accepted hosts only checks the models.
+ACCEPTED, REJECTED, CHECKED = 0, 1, 2
+HELD_OUT = 4
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits, as a struct of verdict and site; null if none does."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<verdict:string,site:string>")
     for rule in sorted(rules, key=lambda r: len(r.site)):
         name, slash, rest = rule.site.partition("/")
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(slash + rest)
@@ -88,23 +94,38 @@ def url_scores(url: Column, ratio: np.ndarray) -> Column:
     return score(url)
 
 
+def written_part(host: Column, path: Column, rules: list[Rule]) -> Column:
+    """What the models read of a URL: all but the top-level domain and a first path segment that a rule names.
+
+    Rules choose the examples by just these parts, which would look telling without saying anything about other
+    URLs.  Each run of digits counts as one.
+    """
+    sections = {r.site.partition("/")[2].partition("/")[0] for r in rules} - {""}
+    named = "|".join(re.escape(s) for s in sorted(sections)) or "(?!)"
+    return F.regexp_replace(F.concat(F.regexp_replace(host, r"\.[^.]*$", ""), F.regexp_replace(path, rf"^/(?:{named})(?=/|$)", "")),
+                            "[0-9]+", "0")
+
+
 def judge_urls(pages: DataFrame, rules: list[Rule], rejected_words: tuple[str, ...] = REJECTED_WORDS,
                false_alarms: float = 0.001) -> DataFrame:
     """Judge every row of ``pages`` (page_id, url): host, path, rule, verdict (allow or block) and score.
 
-    Rejected examples are the URLs that a rule blocks and all whose host holds one of ``rejected_words``; the
-    others count as accepted, or parts that only bad URLs have judged would look bad themselves.  A URL without a rule is blocked if its score is above that of all but a share of
-    ``false_alarms`` of the accepted examples; with no examples of either kind it is allowed.
+    Rejected examples are URLs whose host has one of ``rejected_words`` between its dots and hyphens, or that a rule
+    for a whole site blocks; accepted examples are the other URLs that a rule allows.  URLs that differ only in
+    numbers count once, so one large site doesn't set the models.  A URL without a rule is blocked if the rejected model
+    explains it better than the accepted one, and by more than for all but a share of ``false_alarms`` of the accepted
+    examples on hosts held out from training.  Without examples of both kinds it is allowed.  Repeated rows are judged
+    alike, a null URL has an empty host and path and is allowed, and an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     known = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "rule", matching_rule(F.col("host"), F.col("path"), rules))
-    bad = F.lit(False)
-    for word in rejected_words:
-        bad = bad | F.col("host").contains(word)
-    written = F.concat("host", "path")
-    examples = known.select(written.alias("url"), F.coalesce(bad | (F.col("rule.verdict") == "block"), F.lit(False))
-                            .alias("rejected")).where("url != ''")
+    written = written_part(F.col("host"), F.col("path"), rules)
+    bad = F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(rejected_words)).cast("array<string>"))
+    bad = bad | F.coalesce((F.col("rule.verdict") == "block") & F.col("rule.site").rlike("^[^/]*/?$"), F.lit(False))
+    part = F.when(bad, REJECTED).when(F.pmod(F.xxhash64("host"), F.lit(HELD_OUT)) == 0, CHECKED).otherwise(ACCEPTED)
+    examples = staged(known.where(bad | (F.col("rule.verdict") == "allow")).select(written.alias("url"), part.alias("part"))
+                      .where("url != ''").distinct(), "url-examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,15 +135,17 @@ def judge_urls(pages: DataFrame, rules: list[Rule], rejected_words: tuple[str, .
             yield pa.record_batch({"cell": pa.array(cell), "n": pa.array(n.astype(np.int64))})
 
     # The alphabet bounds the number of grams, and so both the result and the models.
-    grams = examples.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    grams = (examples.where(F.col("part") != CHECKED).mapInArrow(count, "cell bigint, n bigint")
+             .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     counts = np.zeros(2 << 5 * ORDER)
     counts[grams["cell"]] = grams["n"]
     accepted, rejected = counts.reshape(2, -1)
-    limit = None
     ratio = log_probabilities(rejected) - log_probabilities(accepted)
+    limit = None
     if accepted.any() and rejected.any():
-        limit = examples.where("not rejected").select(url_scores(F.col("url"), ratio).alias("score")).agg(
+        usual = examples.where(F.col("part") == CHECKED).select(url_scores(F.col("url"), ratio).alias("score")).agg(
             F.percentile_approx("score", 1 - false_alarms, 10_000)).first()[0]
+        limit = max(usual or 0.0, 0.0)
     return known.select("page_id", "host", "path", F.col("rule.site").alias("rule"), F.col("rule.verdict").alias("verdict"),
                         url_scores(written, ratio).alias("score")).withColumn(
         "verdict", F.coalesce("verdict", F.when(F.col("score") > F.lit(limit), "block").otherwise("allow")))

@@ -11,6 +11,8 @@ RULES = [Rule("allow", "org/"), Rule("block", "example.org/es/")]
 def test_rules_win_and_bad_hosts_are_learned(spark):
     rows = [(i, f"https://news{i % 9}.example.net/en/{i}") for i in range(300)]
     rows += [(1000 + i, f"http://casino-win.example.net/en/{i}") for i in range(40)]
+    # URLs that a rule allows show how accepted ones are written.
+    rows += [(3000 + i, f"https://news{'abcdefghijklmnopqrst'[i]}.example.org/en/{i}") for i in range(20)]
     rows += [(2000, "HTTP://A.Example.ORG/es/1?x"), (2001, "http://example.org/en#a"), (2002, "http://myexample.org/es/"), (2003, None),
              (2004, "no address"), (2005, "http://example.org"), (2006, "http://")]
     got = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()}
@@ -21,6 +23,30 @@ def test_rules_win_and_bad_hosts_are_learned(spark):
     assert all(got[i]["verdict"] == "allow" for i in range(300)) and all(got[1000 + i]["verdict"] == "block" for i in range(40))
 
 
+def test_the_models_judge_hosts_without_a_known_word(spark):
+    """Host names made up for the test."""
+    good = ["garden", "weather", "history", "science", "kitchen", "travel", "museum", "library", "concert", "village", "harbour", "forest"]
+    known = ["free-casino-win", "best-pills-now", "free-bets-win", "hot-adult-now", "win-spam-free", "best-casino-now"]
+    new = ["free-slots-win", "best-meds-now", "hot-win-now"]
+    rows = [f"http://{a}{b}.example.org/en/{i}" for a in good for b in good for i in range(2)]
+    rows += [f"http://{h}.example.com/en/{i}" for h in known for i in range(5)]
+    ordinary = [f"http://{b}and{a}.example.net/es/{i}" for a in good for b in good for i in range(2)] + ["http://soundtrack.example.net/x"]
+    # The hosts to be blocked are most of all rows.
+    spam = [f"http://{h}.example.net/es/{i}" for h in new for i in range(1000)]
+    judged = judge_urls(spark.createDataFrame(list(enumerate(rows + ordinary + spam)), "page_id long, url string"), RULES).collect()
+    verdict = {r["page_id"]: r["verdict"] for r in judged}
+    start = len(rows) + len(ordinary)
+    assert all(verdict[i] == "block" for i in range(start, start + len(spam)))
+    assert sum(verdict[i] == "block" for i in range(len(rows), start)) <= 0.02 * len(ordinary)
+
+
+def test_urls_without_examples_or_rows(spark):
+    rows = [(1, "http://a.example.net/"), (1, "http://a.example.net/"), (None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    assert [r["verdict"] for r in judge_urls(pages, []).collect()] == ["allow"] * 3
+    assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
 def test_article_without_its_surroundings():
     page = ('<html><head><title>t</title></head><body><nav><ul><li>menu</ul></nav><div class="ad">buy</div><article><h1>Head</h1>'
             '<p>one &amp;<br>two <b>three</b><p>four&nbsp; five<script>x("</p>")</script><form>mail</form>'
