@@ -21,19 +21,18 @@ from storefront.llm.staging import in_batches
 from storefront.llm.words import parts, words
 
 UNKNOWN = "und"
-LONGEST_PIECE, LONGEST_WORD = 6, 40
-# The least probability of a piece; a whole word of such pieces still is a normal double.
-FLOOR = 1e-7
+# The least probability of a piece.  Sums start a new scale every so many letters, so that they stay normal doubles.
+FLOOR, RESCALE = 1e-7, 16
 # Distinct words that a task holds at once; it then starts anew, which changes its speed only.
 HELD_WORDS = 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(codes: np.ndarray) -> Iterator[np.ndarray]:
-    """For lengths 1, 2, ...: hashes of all substrings of that length, by first character."""
+def _hashes(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For lengths 1, 2, ... ``longest``: hashes of all substrings of that length, by first character."""
     codes = codes.astype(np.uint64) + np.uint64(1)
     found = codes * _BASE
-    for length in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
+    for length in range(1, min(longest, codes.shape[1]) + 1):
         yield found
         found = (found[:, :-1] ^ found[:, :-1] >> np.uint64(29)) * _BASE + codes[:, length:]
 
@@ -46,26 +45,28 @@ class Pieces:
 
         model = SentencePieceProcessor(model_file=path)
         pieces = {model.id_to_piece(i) for i in range(model.get_piece_size())}
-        pieces = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower()
-                        and (p.removeprefix("▁").isalpha() or p == "▁"))
-        keys = np.array([int(list(_hashes(_codes([p])))[len(p) - 1][0, 0]) for p in pieces], np.uint64)
+        pieces = sorted(p for p in pieces if p == p.lower() and (p.removeprefix("▁").isalpha() or p == "▁"))
+        keys = np.array([int(list(_hashes(_codes([p]), len(p)))[-1][0, 0]) for p in pieces], np.uint64)
         order = np.argsort(keys)
-        self.keys, self.size = keys[order], len(pieces)
+        self.keys, self.size, self.longest = keys[order], len(pieces), max(map(len, pieces))
 
     def charts(self, names: list[str], columns: int = 4) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
         """Runs of words of like length: their places, lengths, and the pieces found by length and start.
 
         The number after the last piece stands for an unknown character, the next one for no piece.
         """
-        size = np.array([len(w) + 1 for w in names])
+        size = np.array([len(w) + 1 for w in names], np.int64)
         order = np.argsort(size, kind="stable")
-        step = max(1, 40_000 // columns)
-        for lo in range(0, len(order), step):
-            mine = order[lo:lo + step]
+        lo, most = 0, max(1, 40_000 // columns)
+        while lo < len(order):
+            # Fewer words at once the longer they are.
+            cells = size[order[lo:lo + most]] * np.arange(1, len(order[lo:lo + most]) + 1)
+            mine = order[lo:lo + max(1, int(np.searchsorted(cells, 20 * most, side="right")))]
+            lo += len(mine)
             found = []
-            for hashed in _hashes(_codes(["▁" + names[i] for i in mine])):
+            for hashed in _hashes(_codes(["▁" + names[i] for i in mine]), self.longest):
                 at = np.minimum(np.searchsorted(self.keys, hashed), self.size - 1)
-                found.append(np.where(self.keys[at] == hashed, at, self.size + bool(found)))
+                found.append(np.where(self.keys[at] == hashed, at, self.size + bool(found)).astype(np.int32))
             yield mine, size[mine], found
 
 
@@ -73,15 +74,34 @@ def _codes(names: list[str]) -> np.ndarray:
     return np.array(names).view(np.uint32).reshape(len(names), -1)
 
 
-def _forward(found: list[np.ndarray], table: np.ndarray) -> np.ndarray:
-    """Summed probability of every beginning of each word; ``table`` has pieces by language."""
+def _steps(found: list[np.ndarray], none: int) -> list[list[int]]:
+    """For each place in the words, the lengths of the pieces that any word has there."""
+    steps: list[list[int]] = [[] for _ in range(found[0].shape[1] + 1)]
+    for length, piece in enumerate(found, 1):
+        for start in np.nonzero((piece != none).any(axis=0))[0].tolist():
+            steps[start].append(length)
+    return steps
+
+
+def _forward(found: list[np.ndarray], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Summed probability of every beginning of each word; ``table`` has pieces by language.
+
+    Beginnings share a scale in runs of RESCALE; the second array has its logarithm for each run.
+    """
     n, width = found[0].shape
     total = np.zeros((width + 1, n, table.shape[1]))
     total[0] = 1
-    for end in range(1, width + 1):
-        for length in range(1, min(end, len(found)) + 1):
-            total[end] += total[end - length] * table[found[length - 1][:, end - length]]
-    return total
+    scale = np.zeros((width // RESCALE + 1, n, table.shape[1]))
+    for start, lengths in enumerate(_steps(found, len(table) - 1)):
+        run = start // RESCALE
+        if start and start % RESCALE == 0:
+            # All ways to this beginning are summed: it becomes 1, and what already lies ahead moves along.
+            scale[run] = scale[run - 1] + np.log(total[start])
+            total[start + 1:start + len(found)] /= total[start]
+            total[start] = 1
+        for length in lengths:
+            total[start + length] += total[start] * table[found[length - 1][:, start]]
+    return total, scale
 
 
 @functools.lru_cache(maxsize=2)
@@ -89,29 +109,28 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _short(names: list[str]) -> tuple[list[str], np.ndarray]:
-    """Cut longer words into words of at most LONGEST_WORD letters; the second array names each one's origin."""
-    cut = [(w[i:i + LONGEST_WORD], at) for at, w in enumerate(names) for i in range(0, len(w), LONGEST_WORD)]
-    return [w for w, _ in cut], np.array([at for _, at in cut], np.int64)
-
-
 def piece_counts(names: list[str], weights: np.ndarray, pieces: Pieces) -> np.ndarray:
     """Expected number of each piece over all segmentations of the weighted words, all pieces being equally likely."""
     table = np.full((pieces.size + 2, 1), 1 / pieces.size)
     table[pieces.size:, 0] = FLOOR, 0
     counts = np.zeros(pieces.size + 2)
     for mine, size, found in pieces.charts(names):
-        ahead = _forward(found, table)[:, :, 0]
-        width, n = len(ahead) - 1, len(mine)
-        behind = np.zeros((width + 1, n))
-        behind[size, np.arange(n)] = 1
-        share = weights[mine] / ahead[size, np.arange(n)]
-        for start in range(width - 1, -1, -1):
-            for length in range(1, min(width - start, len(found)) + 1):
-                piece = found[length - 1][:, start]
+        ahead, scale = (x[:, :, 0] for x in _forward(found, table))
+        behind = np.zeros(ahead.shape)
+        behind[size, np.arange(len(mine))] = weights[mine] / ahead[size, np.arange(len(mine))]
+        seen: list[tuple[np.ndarray, np.ndarray]] = []
+        for start, lengths in reversed(list(enumerate(_steps(found, pieces.size + 1)))):
+            run = start // RESCALE
+            for length in lengths:
+                piece, later = found[length - 1][:, start], (start + length) // RESCALE
                 through = table[piece, 0] * behind[start + length]
+                if later != run:
+                    through *= np.exp(scale[run] - scale[later])
                 behind[start] += through
-                counts += np.bincount(piece, ahead[start] * through * share, len(counts))
+                seen.append((piece, ahead[start] * through))
+            if seen and (len(seen) > 1000 or not start):
+                counts += np.bincount(np.concatenate([p for p, _ in seen]), np.concatenate([n for _, n in seen]), len(counts))
+                seen = []
     return counts[:-1]
 
 
@@ -130,11 +149,10 @@ class LanguageModel:
         new = [w for w in names if w not in self.known]
         if len(self.known) + len(new) > HELD_WORDS:
             self.known, self.scored, new = {}, [], names
-        cut, origin = _short(new)
         scores = np.zeros((len(new), len(self.languages)))
-        for mine, size, found in pieces_of(self.path).charts(cut, 4 + len(self.languages)):
-            logs = np.log(_forward(found, self.table)[size, np.arange(len(mine))])
-            np.add.at(scores, origin[mine], logs)
+        for mine, size, found in pieces_of(self.path).charts(new, 4 + len(self.languages)):
+            total, scale = _forward(found, self.table)
+            scores[mine] = np.log(total[size, np.arange(len(mine))]) + scale[size // RESCALE, np.arange(len(mine))]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.scored = [np.concatenate([*self.scored, scores])]
         return self.scored[0][[self.known[w] for w in names]]
@@ -153,8 +171,7 @@ def learn_languages(labelled: DataFrame, vocabulary_path: str) -> LanguageModel:
     The driver gets one count for each language and piece, whatever the corpus holds.
     """
     def counted(lang: str, seen: Counter) -> pa.RecordBatch:
-        names, origin = _short(list(seen))
-        got = piece_counts(names, np.array(list(seen.values()), float)[origin], pieces_of(vocabulary_path))
+        got = piece_counts(list(seen), np.array(list(seen.values()), float), pieces_of(vocabulary_path))
         piece = np.nonzero(got)[0]
         return pa.record_batch({"lang": pa.array([lang] * len(piece), pa.string()), "piece": pa.array(piece, pa.int32()),
                                 "n": pa.array(got[piece])})
