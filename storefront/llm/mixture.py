@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from storefront.llm.staging import row_key, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-SHUFFLE_BUCKETS = 1024
-TIME_BUCKETS = 4096
+# Documents that are put in order together; their number, not that of the buckets, is fixed.
+BUCKET_ROWS = 5_000
 
 
 def word_count(text: Column) -> Column:
@@ -69,13 +69,15 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes: in
     without words are never taken.  The number of sources must fit the driver.
     """
     docs = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    sizes = {r[0]: int(r[1]) for r in docs.groupBy("source").agg(F.sum("size")).collect()}
+    sources = docs.groupBy("source").agg(F.sum("size"), F.count("*")).collect()
+    sizes = {r[0]: int(r[1]) for r in sources}
+    buckets = 1 + sum(r[2] for r in sources) // BUCKET_ROWS
     targets = share_targets(sizes, weights, passes)
     budget = sum(sizes.values())
     of_source = documents.sparkSession.createDataFrame(
         [(s, sizes[s], targets[s]) for s in sizes], "_source string, source_size bigint, target double")
     shuffled = docs.withColumn("_order", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
-        "_slot", F.pmod(F.shiftright("_order", 20), F.lit(SHUFFLE_BUCKETS)))
+        "_slot", F.pmod(F.shiftright("_order", 20), F.lit(buckets)))
     sent = (_running(shuffled, ["source"], "_slot", ["_order", "doc_id", "size"], "size", "_sent")
             .join(of_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "_slot", "_order"))
     sent = staged(sent, "sent")
@@ -83,7 +85,7 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), passes: in
     entries = (sent.where("size > 0 and target > 0")
                .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
                .withColumn("_time", (F.col("_sent") + F.col("_pass") * F.col("source_size")) / F.col("target"))
-               .where("_time <= 2").withColumns({"_span": F.floor(F.col("_time") * TIME_BUCKETS), "_all": F.lit(0)}))
+               .where("_time <= 2").withColumns({"_span": F.floor(F.col("_time") * buckets), "_all": F.lit(0)}))
     row = ["doc_id", "source", "size", "source_size", "target", "_sent"]
     queue = _running(staged(entries.select(*row, "_pass", "_time", "_span", "_all"), "queue"),
                      ["_all"], "_span", ["_time", "source", "doc_id", "_pass"], "size", "_total")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from storefront.llm.staging import in_batches, staged
 from storefront.llm.tokens import cut_pieces, documents_ids
 
-RANK_BUCKETS = 256
+# Rows that share a bucket, if all had one length.
+BUCKET_ROWS = 20_000
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2,
@@ -86,7 +87,7 @@ def pack(items: DataFrame, capacity: int = 1024, length_column: str = "length")
     """
     length, own = F.col(length_column), "_bucket"
     # Ranks within a length: buckets keep a length that many documents share out of one task.
-    items = items.withColumn(own, F.pmod(F.xxhash64(*items.columns), F.lit(RANK_BUCKETS)))
+    items = items.withColumn(own, F.pmod(F.xxhash64(*items.columns), F.lit(1 + items.count() // BUCKET_ROWS)))
     sizes = items.groupBy(length.alias("_length"), own).agg(F.count("*").alias("_n"))
     counts = {r[0]: r[1] for r in sizes.groupBy("_length").agg(F.sum("_n")).collect() if r[0] and 0 < r[0] <= capacity}
     placed = fill_sequences(counts, capacity)
