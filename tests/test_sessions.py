@@ -92,3 +92,12 @@ def test_sessions_carry_across_slices_for_null_group_keys(spark):
     out = sessionize(df, ["mid", "day"], "ts", "page", F.col("last").isNull(),
                      F.concat(F.lit("x-"), F.col("ts").cast("string")), slice_ms=100).collect()
     assert sorted((r["ts"], r["session_id"]) for r in out) == [(10, "x-10"), (5000, "x-10")]
+
+
+def test_copies_of_a_view_count_once(spark):
+    rows = [("m", "d", 10, "home", None, "r1"), ("m", "d", 10, "home", None, "r1"), ("m", "d", 10, "home", None, "r2"),
+            ("m", "d", 900, "b", "home", "r3"), ("m", "d", 900, "b", "home", "r3")]
+    df = spark.createDataFrame(rows, "mid string, day string, ts long, page string, last string, record string")
+    out = sessionize(df, ["mid", "day"], "ts", "page", F.col("last").isNull(),
+                     F.lit("s"), slice_ms=100, copy_id="record").collect()
+    assert sorted((r["ts"], r["session_id"]) for r in out) == [(10, "s"), (10, "s"), (900, "s")]
