@@ -25,6 +25,7 @@ def test_only_records_equal_in_every_field_are_copies(spark):
     "ads_page_path",
     "ads_user_change",
     "ads_user_retention",
+    "ads_user_stats",
 ])
 def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     plan = plan_of(getattr(Warehouse(spark, sf_small), model))
