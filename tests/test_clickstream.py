@@ -29,6 +29,7 @@ def test_only_records_equal_in_every_field_are_copies(spark):
     "dwd_traffic_page_view_inc",
     "dwd_user_login_inc",
     "dws_traffic_page_visitor_page_view_1d",
+    "dws_traffic_page_visitor_page_view_nd",
 ])
 def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     plan = plan_of(getattr(Warehouse(spark, sf_small), model))
