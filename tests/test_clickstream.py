@@ -32,6 +32,7 @@ def test_only_records_equal_in_every_field_are_copies(spark):
     "dws_traffic_page_visitor_page_view_nd",
     "dws_traffic_session_page_view_1d",
     "dws_user_user_login_td",
+    "ads_traffic_stats_by_channel",
 ])
 def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     plan = plan_of(getattr(Warehouse(spark, sf_small), model))
