@@ -38,3 +38,13 @@ def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     plan = plan_of(getattr(Warehouse(spark, sf_small), model))
     assert "app_log.parquet" in plan
     assert not re.search(r"Aggregate\(keys=\[[^\]]*displays#", plan)
+
+
+@pytest.mark.parametrize("report", ["ads_page_path", "ads_traffic_stats_by_channel", "dws_traffic_page_visitor_page_view_nd"])
+def test_reports_read_stored_page_views(spark, sf_small, tmp_path, report):
+    w = Warehouse(spark, sf_small)
+    direct = getattr(Warehouse(spark, sf_small), report)
+    w.materialize("dwd_traffic_page_view_inc", folder=str(tmp_path))
+    stored = getattr(w, report)
+    assert "app_log.parquet" not in plan_of(stored)
+    assert stored.count() == direct.count() and stored.exceptAll(direct).count() == 0
