@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefront import Warehouse
+from storefront.plans.jobs import LAID_BY_DAY
 from storefront.sources.logs import distinct_records, identified_records
+from storefront.sources.sinks import DAY_PART, overwrite_dynamic, read_table
 
 
 def plan_of(df):
@@ -40,6 +43,21 @@ def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     assert not re.search(r"Aggregate\(keys=\[[^\]]*displays#", plan)
 
 
+# Moving them again to write them by day would double what a load shuffles.
+@pytest.mark.parametrize("fact", LAID_BY_DAY)
+def test_clickstream_facts_are_moved_once_and_lie_by_day(spark, sf_small, fact):
+    last = re.search(r"Exchange (\w+)\((\w+)#\d+, (\w+)#\d+", plan_of(getattr(Warehouse(spark, sf_small), fact)))
+    assert last.groups() in {("hashpartitioning", day, DAY_PART) for day in ("date_id", "_day")}
+
+
+def test_rows_that_lie_by_day_are_written_where_they_are(spark, tmp_path):
+    rows = [(f"2026-06-0{n % 3 + 1}", n % 50) for n in range(300)]
+    df = distinct_records(spark.createDataFrame(rows, "dt string, record_id int").withColumn("n", F.col("record_id")), "dt")
+    overwrite_dynamic(df, str(tmp_path), "t", laid=True)
+    stored = read_table(spark, str(tmp_path), "t")
+    assert sorted((r["dt"], r["n"]) for r in stored.collect()) == sorted(set(rows))
+
+
 @pytest.mark.parametrize("report", ["ads_page_path", "ads_traffic_stats_by_channel", "dws_traffic_page_visitor_page_view_nd"])
 def test_reports_read_stored_page_views(spark, sf_small, tmp_path, report):
     w = Warehouse(spark, sf_small)
