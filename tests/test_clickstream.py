@@ -58,6 +58,13 @@ def test_rows_that_lie_by_day_are_written_where_they_are(spark, tmp_path):
     assert sorted((r["dt"], r["n"]) for r in stored.collect()) == sorted(set(rows))
 
 
+# These models keep one row per id, so comparing whole row images first would only shuffle them once more.
+@pytest.mark.parametrize("fact", ["dwd_trade_order_detail_inc", "dwd_trade_order_refund_inc", "dwd_trade_refund_pay_suc_inc",
+                                  "dwd_trade_order_flow_acc"])
+def test_row_images_are_not_compared_where_one_row_per_id_stays(spark, sf_small, fact):
+    assert "_old_key" not in plan_of(getattr(Warehouse(spark, sf_small), fact))
+
+
 @pytest.mark.parametrize("report", ["ads_page_path", "ads_traffic_stats_by_channel", "dws_traffic_page_visitor_page_view_nd"])
 def test_reports_read_stored_page_views(spark, sf_small, tmp_path, report):
     w = Warehouse(spark, sf_small)
