@@ -43,6 +43,16 @@ def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     assert not re.search(r"Aggregate\(keys=\[[^\]]*displays#", plan)
 
 
+# A sort would keep all views of an input file in one task's memory before any is shuffled.
+@pytest.mark.parametrize("model", [
+    "dwd_traffic_page_view_inc",
+])
+def test_openings_are_found_without_sorting_input_files(spark, sf_small, model):
+    plan = plan_of(getattr(Warehouse(spark, sf_small), model))
+    assert re.search(r"HashAggregate\(keys=\[[^\]]*_slice#", plan)
+    assert not re.search(r"SortAggregate\(key=\[[^\]]*_slice#", plan)
+
+
 # Moving them again to write them by day would double what a load shuffles.
 @pytest.mark.parametrize("fact", LAID_BY_DAY)
 def test_clickstream_facts_are_moved_once_and_lie_by_day(spark, sf_small, fact):
