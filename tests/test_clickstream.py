@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storefront import Warehouse
 from storefront.plans.jobs import LAID_BY_DAY
+from storefront.plans.summaries import page_visitor_1d
 from storefront.sources.logs import distinct_records, identified_records
 from storefront.sources.sinks import DAY_PART, overwrite_dynamic, read_table
 
@@ -53,6 +54,25 @@ def test_openings_are_found_without_sorting_input_files(spark, sf_small, model):
     assert not re.search(r"SortAggregate\(key=\[[^\]]*_slice#", plan)
 
 
+# Nearly every view is a group of its own, so a hash table would hold all views of a task.
+@pytest.mark.parametrize("model", ["dws_traffic_page_visitor_page_view_1d"])
+def test_views_per_visitor_are_summed_without_a_hash_table(spark, sf_small, model):
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*_day_part#", plan_of(getattr(Warehouse(spark, sf_small), model)))
+
+
+def test_views_per_visitor_count_copies_once(spark):
+    rows = [("m", None, "home", "d1", 5, "r1"), ("m", None, "home", "d1", 5, "r1"), ("m", None, "home", "d1", 5, "r2"),
+            ("m", None, "home", "d1", None, "r3"), ("m", "b", "home", "d1", None, "r4"), (None, None, None, "d2", 1, "r5")]
+    views = spark.createDataFrame(rows, "mid_id string, brand string, page_id string, date_id string, during_time long, record_id string")
+    views = views.withColumns({"model": F.lit("x"), "operate_system": F.lit("y")})
+
+    def sums(df):
+        return {(r["mid_id"], r["brand"], r["dt"]): (r["during_time_1d"], r["view_count_1d"]) for r in page_visitor_1d(df).collect()}
+
+    assert sums(views) == {("m", None, "d1"): (10, 3), ("m", "b", "d1"): (None, 1), (None, None, "d2"): (1, 1)}
+    assert sums(views.drop("record_id")) == {("m", None, "d1"): (15, 4), ("m", "b", "d1"): (None, 1), (None, None, "d2"): (1, 1)}
+
+
 # Moving them again to write them by day would double what a load shuffles.
 @pytest.mark.parametrize("fact", LAID_BY_DAY)
 def test_clickstream_facts_are_moved_once_and_lie_by_day(spark, sf_small, fact):
