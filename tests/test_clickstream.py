@@ -55,7 +55,7 @@ def test_openings_are_found_without_sorting_input_files(spark, sf_small, model):
 
 
 # Nearly every view is a group of its own, so a hash table would hold all views of a task.
-@pytest.mark.parametrize("model", ["dws_traffic_page_visitor_page_view_1d"])
+@pytest.mark.parametrize("model", ["dws_traffic_page_visitor_page_view_1d", "dws_traffic_page_visitor_page_view_nd"])
 def test_views_per_visitor_are_summed_without_a_hash_table(spark, sf_small, model):
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*_day_part#", plan_of(getattr(Warehouse(spark, sf_small), model)))
 
