@@ -50,6 +50,7 @@ def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     "dws_user_user_login_td",
     "ads_traffic_stats_by_channel",
     "dwd_user_login_inc",
+    "ads_user_change",
     "dwd_traffic_page_view_inc",
 ])
 def test_openings_are_found_without_sorting_input_files(spark, sf_small, model):
