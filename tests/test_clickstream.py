@@ -52,6 +52,7 @@ def test_copies_are_found_without_holding_whole_records(spark, sf_small, model):
     "dwd_user_login_inc",
     "ads_user_change",
     "ads_user_retention",
+    "ads_user_stats",
     "dwd_traffic_page_view_inc",
 ])
 def test_openings_are_found_without_sorting_input_files(spark, sf_small, model):
